@@ -82,9 +82,9 @@ def line_checks(lines: DataFrame) -> DataFrame:
     body = ~is_header
     expected = F.array(*[F.lit(x) for x in EXPECTED_HEADER])
     three = F.size("fields") == 3
-    d = F.when(body & three, F.col("fields")[0])
-    t = F.when(body & three, F.col("fields")[1])
-    p = F.when(body & three, F.col("fields")[2])
+    d = F.when(body & three, F.try_element_at("fields", F.lit(1)))
+    t = F.when(body & three, F.try_element_at("fields", F.lit(2)))
+    p = F.when(body & three, F.try_element_at("fields", F.lit(3)))
     null_pred = F.lower(p).isin(*NULL_PRED_MARKERS)
     num_pred = p.rlike(NUMBER_PATTERN)
     value = F.when(num_pred, p.try_cast("double"))
