@@ -132,15 +132,20 @@ def job_charges(usage: DataFrame, ledger: DataFrame, rates: DataFrame) -> DataFr
     return charges_by_run(price_job_usage(fresh, rates))
 
 
-def sandbox_usage(jobs: DataFrame, staff: tuple[str, ...] = STAFF_EMAILS) -> DataFrame:
-    """Compute and storage usage rows of finished non-staff warehouse jobs."""
+def sandbox_usage(jobs: DataFrame, staff: tuple[str, ...] = STAFF_EMAILS,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Compute and storage usage rows of finished non-staff warehouse jobs.
+
+    ``keep`` names job columns carried onto both kinds of row (for example an
+    event-time column of a stream).
+    """
     done = jobs.where((F.col("state") == "DONE") & ~F.col("user_email").isin(*staff))
     compute = done.select(
         "job_id", "user_email", "location", F.lit(301).cast("smallint").alias("resource_id"),
         F.col("created").alias("start_timestamp"), F.col("ended").alias("end_timestamp"),
         F.when((F.col("job_type") == "copy") | F.col("bytes_billed").isNull(), F.lit(0))
         .otherwise(F.col("bytes_billed")).cast("long").alias("total_bytes"),
-        F.to_date("created").alias("day"))
+        F.to_date("created").alias("day"), *keep)
     dest = F.col("destination")
     temporary = (F.length(dest["table_id"]) == 44) & dest["table_id"].startswith("anon")
     storage = (done.where(dest.isNotNull() & dest["created"].isNotNull()
@@ -150,7 +155,7 @@ def sandbox_usage(jobs: DataFrame, staff: tuple[str, ...] = STAFF_EMAILS) -> Dat
                        dest["created"].alias("start_timestamp"),
                        dest["expires"].alias("end_timestamp"),
                        dest["num_bytes"].alias("total_bytes"),
-                       F.to_date("created").alias("day")))
+                       F.to_date("created").alias("day"), *keep))
     return compute.unionByName(storage)
 
 
