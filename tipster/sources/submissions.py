@@ -36,8 +36,9 @@ FILE = ["bucket", "path"]
 
 
 def valid_date(text: Column) -> Column:
-    """The date of a ``yyyy-mm-dd`` text, or null when it is not one."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    """The date of a ``yyyy-mm-dd`` text, or null when it is not one
+    (a well-formed text naming no calendar day, such as 2023-02-30, is null)."""
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def with_file_location(df: DataFrame, bucket: str = "bucket", path: str = "path") -> DataFrame:
@@ -65,10 +66,26 @@ def prediction_files(df: DataFrame) -> DataFrame:
 
 def prepare_fields(line: Column) -> Column:
     """Split a line into fields after dropping one trailing carriage return
-    and the enclosing double quotes of each field."""
-    text = F.regexp_replace(line, r"\r\z", "")
+    and the enclosing double quotes of each field.
+
+    The common clean line takes a plain split; only lines holding a quote
+    pay for the per-field unquoting.
+    """
+    text = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)) \
+        .otherwise(line)
     fields = F.split(text, ",", -1)
-    return F.transform(fields, lambda f: F.regexp_replace(f, r'^"(.*)"\z', "$1"))
+    unquoted = F.transform(fields, lambda f: F.regexp_replace(f, r'^"(.*)"\z', "$1"))
+    return F.when(line.contains('"'), unquoted).otherwise(fields)
+
+
+def candidate_lines(lines: DataFrame) -> DataFrame:
+    """Lines of objects under the two prediction prefixes.
+
+    The prefix test is pushed into the Parquet scan; the exact path rules
+    are applied later, once per file instead of once per line.
+    """
+    p = F.col("path")
+    return lines.where(p.startswith("evaluation/") | p.startswith("inference/"))
 
 
 def line_checks(lines: DataFrame) -> DataFrame:
@@ -122,7 +139,7 @@ class FileJudgement:
         return (self.keys.where(F.col("key_date").isNotNull())
                 .join(good, FILE)
                 .select(*FOLDER,
-                        F.try_to_date("key_date", "yyyy-MM-dd").alias("obs_date"),
+                        valid_date(F.col("key_date")).alias("obs_date"),
                         F.col("key_ticker").alias("ticker"), "pred"))
 
     def rejected_files(self) -> DataFrame:
@@ -143,7 +160,7 @@ def judge_files(lines: DataFrame, listing: DataFrame | None = None,
     compete for a folder; by default the files present in ``lines``.  A file
     in the listing with no line is judged ``empty``.
     """
-    located = prediction_files(lines.select(*FILE, "line_no", "line"))
+    located = candidate_lines(lines.select(*FILE, "line_no", "line"))
     if num_partitions:
         located = located.repartition(num_partitions, *FILE)
     else:
@@ -170,7 +187,7 @@ def judge_files(lines: DataFrame, listing: DataFrame | None = None,
                      F.sum(F.when(F.col("key_date").isNotNull(), F.col("n") - 1)
                            .otherwise(0)).alias("n_dup_keys")))
     if listing is None:
-        files = per_file
+        files = prediction_files(per_file).drop(*FOLDER)
     else:
         files = (prediction_files(listing).select(*FILE, *[c for c in listing.columns
                                                            if c not in FILE])
