@@ -1,7 +1,9 @@
 """Reference SQL of queries whose result plain SQL can state.
 
 Each ``sql/<query>.sql`` file computes, over the raw tables registered as
-views under their own names, exactly what the job of the same name returns.
+views under their own names, what the job of the same name returns.  Files
+built on accepted predictions share the acceptance rules of
+``accepted_predictions.cte``, spliced in where they say ``{accepted}``.
 The test suite runs them in DuckDB and compares row multisets with the
 Spark jobs.
 """
@@ -14,4 +16,6 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    accepted = (SQL_DIR / "accepted_predictions.cte").read_text()
+    return {p.stem: p.read_text().replace("{accepted}", accepted)
+            for p in sorted(SQL_DIR.glob("*.sql"))}
