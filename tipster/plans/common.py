@@ -23,7 +23,16 @@ class Inputs:
 
     @cached_property
     def judgement(self) -> FileJudgement:
-        return judge_files(self("submission_lines"))
+        """All prediction files judged once per job.
+
+        The per-key aggregate is checkpointed into the session's checkpoint
+        folder: every later use (file verdicts, accepted rows, several
+        consumers in one job) reads it instead of re-parsing the lines, and
+        the lineage is cut, so a lost executor does not replay the parse.
+        """
+        judged = judge_files(self("submission_lines"))
+        keys = judged.keys.checkpoint(eager=True)
+        return judge_files(self("submission_lines"), keys=keys)
 
     @property
     def accepted(self) -> DataFrame:

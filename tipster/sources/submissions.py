@@ -134,10 +134,15 @@ class FileJudgement:
     files: DataFrame
 
     def accepted_rows(self) -> DataFrame:
-        """The typed long table of accepted predictions."""
+        """The typed long table of accepted predictions.
+
+        The per-key rows are already hash-partitioned by file; the small
+        verdict table is shuffled to them (never broadcast, as it grows with
+        the number of files), so the big side does not move again.
+        """
         good = self.files.where("accepted").select(*FILE, *FOLDER)
-        return (self.keys.where(F.col("key_date").isNotNull())
-                .join(good, FILE)
+        return (self.keys.where("dated")
+                .join(good.hint("shuffle_hash"), FILE)
                 .select(*FOLDER,
                         valid_date(F.col("key_date")).alias("obs_date"),
                         F.col("key_ticker").alias("ticker"), "pred"))
@@ -152,21 +157,16 @@ COUNTS = ["n_lines", "n_header", "header_ok", "n_bad_shape", "n_undated", "n_bad
           "n_null_pred", "n_bad_pred", "n_out_of_range", "n_dup_keys"]
 
 
-def judge_files(lines: DataFrame, listing: DataFrame | None = None,
-                num_partitions: int | None = None) -> FileJudgement:
-    """Judge every prediction file of ``lines``.
-
-    ``listing`` (bucket, path[, size_bytes, updated_at]) names the files that
-    compete for a folder; by default the files present in ``lines``.  A file
-    in the listing with no line is judged ``empty``.
-    """
+def key_rows(lines: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """One row per (file, dated key) with counts of every rule, plus one row
+    per file for its undated lines; hash-partitioned by file."""
     located = candidate_lines(lines.select(*FILE, "line_no", "line"))
     if num_partitions:
         located = located.repartition(num_partitions, *FILE)
     else:
         located = located.repartition(*FILE)
     checks = line_checks(located)
-    keys = (checks.groupBy(*FILE, "key_date", "key_ticker")
+    return (checks.groupBy(*FILE, "key_date", "key_ticker")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("is_header").alias("n_header"),
                  F.max("header_ok").alias("header_ok"),
@@ -176,7 +176,23 @@ def judge_files(lines: DataFrame, listing: DataFrame | None = None,
                  F.sum("null_pred").alias("n_null_pred"),
                  F.sum("bad_pred").alias("n_bad_pred"),
                  F.sum("out_of_range").alias("n_out_of_range"),
-                 F.max("pred").alias("pred")))
+                 F.max("pred").alias("pred"),
+                 # An aggregate output, so that filters on it stay above the
+                 # aggregate instead of re-parsing every line below it.
+                 F.max(F.col("key_date").isNotNull()).alias("dated")))
+
+
+def judge_files(lines: DataFrame, listing: DataFrame | None = None,
+                num_partitions: int | None = None, keys: DataFrame | None = None) -> FileJudgement:
+    """Judge every prediction file of ``lines``.
+
+    ``listing`` (bucket, path[, size_bytes, updated_at]) names the files that
+    compete for a folder; by default the files present in ``lines``.  A file
+    in the listing with no line is judged ``empty``.  ``keys`` may pass the
+    already computed (for example checkpointed) result of ``key_rows``.
+    """
+    if keys is None:
+        keys = key_rows(lines, num_partitions)
     per_file = (keys.groupBy(*FILE)
                 .agg(F.sum("n").alias("n_lines"),
                      F.sum("n_header").alias("n_header"),
@@ -185,14 +201,19 @@ def judge_files(lines: DataFrame, listing: DataFrame | None = None,
                        ["n_bad_shape", "n_undated", "n_bad_date", "n_null_pred",
                         "n_bad_pred", "n_out_of_range"]],
                      F.sum(F.when(F.col("key_date").isNotNull(), F.col("n") - 1)
-                           .otherwise(0)).alias("n_dup_keys")))
+                           .otherwise(0)).alias("n_dup_keys"),
+                     # The path again as an aggregate output: the path rules
+                     # are then applied once per file, and filters on them
+                     # cannot be pushed down to every line.
+                     F.max("path").alias("_path")))
     if listing is None:
-        files = prediction_files(per_file).drop(*FOLDER)
+        files = (with_file_location(per_file, path="_path")
+                 .where(F.col("stage").isNotNull()).drop("_path", *FOLDER))
     else:
         files = (prediction_files(listing).select(*FILE, *[c for c in listing.columns
                                                            if c not in FILE])
                  .dropDuplicates(FILE)
-                 .join(per_file, FILE, "left"))
+                 .join(per_file.drop("_path"), FILE, "left"))
         files = files.drop(*FOLDER)
     files = with_file_location(files)
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
