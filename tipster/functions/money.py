@@ -23,11 +23,13 @@ def dec(c: Column, precision: int = 38, scale: int = 9) -> Column:
 def exact_ratio(numerator: Column, denominator: int | Column) -> Column:
     """numerator / denominator rounded half-up to 9 places.
 
-    The denominator is widened so that Spark keeps about 20 decimal places
-    in the quotient before the final rounding.
+    The numerator is held as decimal(38,16) (22 integer digits) and the
+    integer denominator as decimal(20,0); Spark then keeps 16 decimal places
+    in the quotient, whatever the inputs' own precision, before the final
+    rounding to 9.
     """
     den = denominator if isinstance(denominator, Column) else F.lit(denominator)
-    return F.round(numerator / den.cast("decimal(20,0)"), 9).cast(PRICE)
+    return F.round(numerator.cast("decimal(38,16)") / den.cast("decimal(20,0)"), 9).cast(PRICE)
 
 
 def round9(c: Column) -> Column:

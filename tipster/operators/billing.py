@@ -63,6 +63,7 @@ def price_job_usage(usage: DataFrame, rates: DataFrame) -> DataFrame:
                        .withColumn("priced", F.lit(True)))
     rows = usage.distinct().join(card, ["resource_id", "zone"], "left")
     num, den = _price_parts(F.col("unit"))
+    den = F.when(F.col("priced"), den)
     return (rows.withColumn("_num", num).withColumn("_den", den)
             .select(*USAGE_KEY, "registry_timestamp", "resource_id", "zone", "currency",
                     money.exact_ratio(F.col("_num"), F.col("_den")).alias("quantity"),

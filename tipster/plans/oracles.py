@@ -3,7 +3,8 @@
 Each ``sql/<query>.sql`` file computes, over the raw tables registered as
 views under their own names, what the job of the same name returns.  Files
 built on accepted predictions share the acceptance rules of
-``accepted_predictions.cte``, spliced in where they say ``{accepted}``.
+``accepted_predictions.cte``, spliced in where they say ``{accepted}``;
+pricing files share ``priced_usage.cte`` and ``priced_sandbox.cte`` likewise.
 The test suite runs them in DuckDB and compares row multisets with the
 Spark jobs.
 """
@@ -15,7 +16,16 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+FRAGMENTS = {"accepted": "accepted_predictions.cte", "priced_usage": "priced_usage.cte",
+             "priced_sandbox": "priced_sandbox.cte"}
+
+
 def oracle_queries() -> dict[str, str]:
-    accepted = (SQL_DIR / "accepted_predictions.cte").read_text()
-    return {p.stem: p.read_text().replace("{accepted}", accepted)
-            for p in sorted(SQL_DIR.glob("*.sql"))}
+    parts = {k: (SQL_DIR / f).read_text() for k, f in FRAGMENTS.items()}
+    out = {}
+    for p in sorted(SQL_DIR.glob("*.sql")):
+        text = p.read_text()
+        for k, v in parts.items():
+            text = text.replace("{" + k + "}", v)
+        out[p.stem] = text
+    return out
