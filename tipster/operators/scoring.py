@@ -223,6 +223,24 @@ def round_target_rows(accepted_live: DataFrame, targets: DataFrame) -> DataFrame
             .select(*ROUND, "obs_date", "ticker", "target").distinct())
 
 
+# Buckets a round's target rows are spread over when every row meets every
+# player, so that one large round does not build its product in one task.
+PRODUCT_SALT = 16
+
+
+def salted_product(rows: DataFrame, people: DataFrame, keys: list[str],
+                   spread_by: str, buckets: int = PRODUCT_SALT) -> DataFrame:
+    """Pair every row with every person of the same key, spread over tasks.
+
+    Rows get a bucket from a hash of ``spread_by``; people are repeated
+    once per bucket.  The join key then carries the bucket, so the product
+    of one key is built by ``buckets`` tasks instead of one.
+    """
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(buckets)))
+    salted_people = people.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_rows.join(salted_people, [*keys, "_salt"]).drop("_salt")
+
+
 def align_with_targets(accepted: DataFrame, live_files: DataFrame,
                        targets: DataFrame, fill: float = 0.5) -> DataFrame:
     """Every live round's target rows against every player's prediction.
@@ -234,7 +252,7 @@ def align_with_targets(accepted: DataFrame, live_files: DataFrame,
     rows = round_target_rows(live, targets)
     players = live_players(live_files)
     preds = live.select(*ROUND, "user_id", "obs_date", "ticker", "pred")
-    return (rows.join(players, ROUND)
+    return (salted_product(rows, players, ROUND, "ticker")
             .join(preds, [*ROUND, "user_id", "obs_date", "ticker"], "left")
             .select(*ROUND, "obs_date", "ticker", "user_id",
                     F.col("target").cast("int").alias("target"),

@@ -5,11 +5,12 @@ A prediction file is an object of a challenge bucket at
 ``inference/<yyyy-mm-dd>/predictions/<user>/<name>.csv`` (a live round).
 Its text arrives as one row per line in ``submission_lines``.
 
-All files are judged in one pass.  The lines are hash-partitioned by file
-once; the per-key and per-file aggregates and the final selection of
-accepted rows then reuse that partitioning, so the line table is shuffled a
-single time whatever the number of files.  A file's lines are aggregated,
-never gathered, so a large file only makes its hash aggregate spill.
+All files are judged in one pass.  Lines are aggregated per (file, dated
+key), which spreads even a very large file over many tasks; the per-file
+verdicts then come from a partially aggregated second step (one row per
+file per partition).  Accepted rows are the per-key rows of accepted files,
+joined to the verdict table, which adaptive execution broadcasts when its
+measured size is small and otherwise joins with skew splitting.
 """
 
 from __future__ import annotations
@@ -134,15 +135,10 @@ class FileJudgement:
     files: DataFrame
 
     def accepted_rows(self) -> DataFrame:
-        """The typed long table of accepted predictions.
-
-        The per-key rows are already hash-partitioned by file; the small
-        verdict table is shuffled to them (never broadcast, as it grows with
-        the number of files), so the big side does not move again.
-        """
+        """The typed long table of accepted predictions."""
         good = self.files.where("accepted").select(*FILE, *FOLDER)
         return (self.keys.where("dated")
-                .join(good.hint("shuffle_hash"), FILE)
+                .join(good, FILE)
                 .select(*FOLDER,
                         valid_date(F.col("key_date")).alias("obs_date"),
                         F.col("key_ticker").alias("ticker"), "pred"))
@@ -159,12 +155,10 @@ COUNTS = ["n_lines", "n_header", "header_ok", "n_bad_shape", "n_undated", "n_bad
 
 def key_rows(lines: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """One row per (file, dated key) with counts of every rule, plus one row
-    per file for its undated lines; hash-partitioned by file."""
+    per file for its undated lines."""
     located = candidate_lines(lines.select(*FILE, "line_no", "line"))
     if num_partitions:
-        located = located.repartition(num_partitions, *FILE)
-    else:
-        located = located.repartition(*FILE)
+        located = located.repartition(num_partitions)
     checks = line_checks(located)
     return (checks.groupBy(*FILE, "key_date", "key_ticker")
             .agg(F.count(F.lit(1)).alias("n"),
