@@ -106,3 +106,14 @@ def test_rank_ties_share_a_rank(spark):
         "challenge string, round_date date, user_id string, log_loss double")
     got = {r.user_id: (r.rank, r.percentile) for r in scoring.round_rankings(scores).collect()}
     assert got == {"a": (1, 0.0), "b": (1, 0.0), "c": (3, 2 / 3)}
+
+
+def test_prize_concentration_bounds(spark):
+    settled = spark.createDataFrame(
+        [("c", d(2023, 7, 7), "a", Decimal("0.75"), Decimal("37.50")),
+         ("c", d(2023, 7, 7), "b", Decimal("0.25"), Decimal("12.50")),
+         ("c", d(2023, 7, 7), "z", Decimal("0"), Decimal("0.00"))],
+        "challenge string, ref_date date, user_id string, share decimal(13,12), payout decimal(18,2)")
+    r = prizes.prize_concentration(settled).first()
+    assert (r.n_players, r.n_paid, r.top_share) == (3, 2, 0.75)
+    assert abs(r.herfindahl - 0.625) < 1e-12 and r.paid_out == Decimal("50.00")

@@ -159,3 +159,8 @@ def refresh_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of the latest settled prize round."""
     t = Inputs(spark, data_dir)
     return prizes.leaderboard(_settlement(spark, t), t("user_registry"))
+
+
+def prize_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration of every settled round's prizes across its players."""
+    return prizes.prize_concentration(_settlement(spark, Inputs(spark, data_dir)))

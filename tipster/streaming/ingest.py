@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipster.sources.submissions import judge_files, prediction_files, write_predictions_table
+from tipster.sources.submissions import (judge_files, key_rows, prediction_files,
+                                         write_predictions_table)
 from tipster.sources.tables import SCHEMAS
 from tipster.streaming.runner import exists, read_batches, run_to_end, write_batch
 
@@ -33,9 +34,11 @@ def ingest_stream(spark: SparkSession, lines_stream: DataFrame, root: str) -> No
         lines = (staged.join(touched, [staged[c].eqNullSafe(touched[c]) for c in PARTITION],
                              "left_semi")
                  .select("bucket", "path", "line_no", "line"))
-        judged = judge_files(lines)
+        keys = key_rows(lines).persist()
+        judged = judge_files(lines, keys=keys)
         write_predictions_table(judged.accepted_rows(), table_path)
         write_batch(judged.rejected_files(), f"{root}/rejected_files", batch_id)
+        keys.unpersist()
 
     run_to_end(lines_stream.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
 
