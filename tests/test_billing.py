@@ -149,3 +149,18 @@ def test_uptime_pairs_create_and_delete(spark):
            for r in metering.resource_uptime(runs).collect()}
     assert got == {"user-vm": (3, "z1", 2), "eval-vm": (1, "no zone", 0),
                    "user-disk": (101, "z1", 7200)}
+
+
+def test_uptime_ignores_the_session_time_zone(spark):
+    runs = table(spark, "task_runs", [
+        {"workflow_id": "w", "task_id": "create-user-vm", "try_number": 1, "user_id": "u",
+         "end_ts": ts(2023, 3, 12, 1, 0), "machine_type": "std-1", "zone": "z1"},
+        {"workflow_id": "w", "task_id": "delete-user-vm", "try_number": 1, "user_id": "u",
+         "end_ts": ts(2023, 3, 12, 4, 0)}])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = metering.resource_uptime(runs).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.uptime_seconds for r in got] == [3 * 3600]

@@ -9,13 +9,22 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp read as UTC."""
-    return F.unix_micros(ts.cast("timestamp"))
+def utc_instant(ts: Column) -> Column:
+    """The instant of a zone-less timestamp read as UTC wall time, whatever
+    the session's time zone (event time for watermarks and windows)."""
+    secs = F.date_format(ts, "ss.SSSSSS").cast("decimal(8,6)")
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                            F.minute(ts), secs, F.lit("UTC"))
+
+
+def ntz(text: str) -> Column:
+    """A zone-less timestamp literal from ``yyyy-mm-dd hh:mm:ss`` text."""
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
-    return micros(end) - micros(start)
+    """Microseconds from start to end, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def seconds_up(start: Column, end: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipster.functions import money
-from tipster.functions.timing import month_start, whole_days
+from tipster.functions.timing import month_start, ntz, whole_days
 
 USAGE_KEY = ["task_id", "user_id", "workflow_id", "job_id"]
 LEDGER_KEY = ["user_id", "workflow_id"]
@@ -95,7 +95,7 @@ def _mark(ledger: DataFrame, condition: Column) -> Column:
     """Greatest posting time among rows meeting ``condition`` (a scalar subquery)."""
     return (ledger.where(condition)
             .agg(F.coalesce(F.max("transaction_timestamp"),
-                            F.lit(FIRST_MARK).cast("timestamp_ntz")).alias("mark"))
+                            ntz(f"{FIRST_MARK:%Y-%m-%d %H:%M:%S}")).alias("mark"))
             .scalar())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipster.functions import money
-from tipster.functions.timing import seconds_up
+from tipster.functions.timing import ntz, seconds_up
 
 # Moment the metering job runs; stands for every end time not yet known.
 DEFAULT_AS_OF = dt.datetime(2024, 1, 7)
@@ -59,7 +59,7 @@ def resource_uptime(task_runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) ->
                                                    "disk_size", "user_id"))).alias("c"),
                    F.max(F.when(~create, F.struct("end_ts"))).alias("d"))
               .where(F.col("c").isNotNull()))
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = ntz(f"{as_of:%Y-%m-%d %H:%M:%S}")
     up = seconds_up(F.coalesce(F.col("c.end_ts"), now), F.coalesce(F.col("d.end_ts"), now))
     is_vm = F.col("name").endswith("-vm")
     vm_id = _lookup(MACHINE_RESOURCES, F.col("c.machine_type"))
@@ -125,7 +125,7 @@ def workflow_usage(task_runs: DataFrame, jobs: DataFrame,
              .unionByName(query_job_usage(task_runs, jobs).select(*USAGE_COLUMNS)))
     return (parts.dropDuplicates(["task_id", "user_id", "workflow_id", "job_id"])
             .select("task_id", "user_id", "workflow_id", "job_id",
-                    F.lit(as_of).cast("timestamp_ntz").alias("registry_timestamp"),
+                    ntz(f"{as_of:%Y-%m-%d %H:%M:%S}").alias("registry_timestamp"),
                     "resource_id", "zone", "uptime_seconds", "volume_gb"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipster.functions.timing import at_time
+from tipster.functions.timing import at_time, elapsed_micros
 from tipster.sources.submissions import valid_date
 
 ARTIFACT_PATTERN = r"^artifacts/([^/]+)/.+"
@@ -129,8 +129,7 @@ def late_submissions(objects: DataFrame, ensemble_hour: int = 18,
     """Live prediction objects updated after their round's collection deadline."""
     d = valid_date(F.regexp_extract("path", LIVE_OBJECT_PATTERN, 1))
     deadline = at_time(F.date_add(F.col("round_date"), days_after), ensemble_hour + wait_hours)
-    late_micros = (F.unix_micros(F.col("updated_at").cast("timestamp"))
-                   - F.unix_micros(F.col("deadline").cast("timestamp")))
+    late_micros = elapsed_micros(F.col("deadline"), F.col("updated_at"))
     return (objects.where(F.col("path").rlike(LIVE_OBJECT_PATTERN))
             .withColumn("round_date", d)
             .where(F.col("round_date").isNotNull())

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipster.session import ensure_checkpoint_dir
 from tipster.sources.submissions import FileJudgement, judge_files
 from tipster.sources.tables import read_table
 
@@ -30,6 +31,7 @@ class Inputs:
         consumers in one job) reads it instead of re-parsing the lines, and
         the lineage is cut, so a lost executor does not replay the parse.
         """
+        ensure_checkpoint_dir(self.spark)
         judged = judge_files(self("submission_lines"))
         keys = judged.keys.checkpoint(eager=True)
         return judge_files(self("submission_lines"), keys=keys)
