@@ -20,12 +20,17 @@ FRAGMENTS = {"accepted": "accepted_predictions.cte", "priced_usage": "priced_usa
              "priced_sandbox": "priced_sandbox.cte"}
 
 
+def expand(text: str) -> str:
+    """Splice the shared fragments into a reference SQL text."""
+    for k, f in FRAGMENTS.items():
+        text = text.replace("{" + k + "}", (SQL_DIR / f).read_text())
+    return text
+
+
+def queries_in(folder: Path) -> dict[str, str]:
+    """Reference SQL of every ``<query>.sql`` file of a folder, expanded."""
+    return {p.stem: expand(p.read_text()) for p in sorted(Path(folder).glob("*.sql"))}
+
+
 def oracle_queries() -> dict[str, str]:
-    parts = {k: (SQL_DIR / f).read_text() for k, f in FRAGMENTS.items()}
-    out = {}
-    for p in sorted(SQL_DIR.glob("*.sql")):
-        text = p.read_text()
-        for k, v in parts.items():
-            text = text.replace("{" + k + "}", v)
-        out[p.stem] = text
-    return out
+    return queries_in(SQL_DIR)
