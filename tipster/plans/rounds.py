@@ -117,13 +117,16 @@ def _fit_inputs(t: Inputs):
     return members, preds, rows
 
 
-def fit_round_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simplex-constrained log-loss weights per challenge over holdout predictions."""
-    t = Inputs(spark, data_dir)
+def _fitted(spark: SparkSession, t: Inputs) -> DataFrame:
     members, preds, rows = _fit_inputs(t)
     return ensemble.fit_weights(spark, rows, preds, members, ["challenge"])
 
 
+def fit_round_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simplex-constrained log-loss weights per challenge over holdout predictions."""
+    return _fitted(spark, Inputs(spark, data_dir))
+
+
 def ensemble_vs_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted ensemble loss against the best single member and the uniform blend."""
     t = Inputs(spark, data_dir)
@@ -135,7 +138,7 @@ def ensemble_vs_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_live_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live round blended with the challenge's fitted weights."""
     t = Inputs(spark, data_dir)
-    weights = fit_round_ensemble(spark, data_dir)
+    weights = _fitted(spark, t)
     live = t.accepted_stage("live")
     return scoring.blend(live, weights)
 
