@@ -117,3 +117,20 @@ def test_prize_concentration_bounds(spark):
     r = prizes.prize_concentration(settled).first()
     assert (r.n_players, r.n_paid, r.top_share) == (3, 2, 0.75)
     assert abs(r.herfindahl - 0.625) < 1e-12 and r.paid_out == Decimal("50.00")
+
+
+def test_fitted_ensemble_beats_members_and_uniform_on_the_tables(spark, sf01):
+    from tipster.plans import rounds
+    for r in rounds.ensemble_vs_members(spark, sf01).collect():
+        assert r.ensemble_loss <= min(r.best_loss, r.uniform_loss) + 1e-6
+
+
+def test_settled_shares_sum_to_one_and_payouts_to_the_pool(spark, sf01):
+    from tipster.plans import rounds
+    per_round = (rounds.settle_round_prizes(spark, sf01).groupBy("challenge", "ref_date")
+                 .agg(F.sum("share").alias("s"), F.sum("payout").alias("p"), F.count("*").alias("n"))
+                 .collect())
+    assert per_round
+    for r in per_round:
+        assert abs(float(r.s) - 1) < 1e-9
+        assert abs(float(r.p) - 50) <= 0.005 * r.n + 1e-9
