@@ -134,3 +134,19 @@ def test_settled_shares_sum_to_one_and_payouts_to_the_pool(spark, sf01):
     for r in per_round:
         assert abs(float(r.s) - 1) < 1e-9
         assert abs(float(r.p) - 50) <= 0.005 * r.n + 1e-9
+
+
+def test_enrolment_adds_live_users_once(spark):
+    from tests.helpers import table, ts
+    registry = table(spark, "user_registry", [
+        {"user_id": "bot", "user_email": "b@bots.platform.example.net", "bucket_id": "bb"},
+        {"user_id": "gone", "user_email": "g@bots.platform.example.net", "bucket_id": "gb",
+         "deleted_on": ts(2023, 1, 1)},
+        {"user_id": "human", "user_email": "h@example.org", "bucket_id": "hb"}])
+    markers = spark.createDataFrame([("c", "human", "hb")], "challenge string, user_id string, bucket_id string")
+    challenges = spark.createDataFrame([("c",)], "challenge string")
+    bots = participation.bot_accounts(registry)
+    once = participation.enrol(markers, registry, bots, challenges)
+    twice = participation.enrol(once, registry, bots, challenges)
+    assert sorted(map(tuple, once.collect())) == [("c", "bot", "bb"), ("c", "human", "hb")]
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))

@@ -174,3 +174,28 @@ def shadowed_files(files: DataFrame) -> DataFrame:
             .withColumn("chosen", F.col("path") == F.max("path").over(folder))
             .select("challenge", "stage", "round_date", "user_id", "path", "n_files",
                     "chosen", "size_bytes", "updated_at"))
+
+
+# E-mail domain of the house bot accounts.
+BOT_DOMAIN = "@bots.platform.example.net"
+
+
+def bot_accounts(registry: DataFrame, domain: str = BOT_DOMAIN) -> DataFrame:
+    """Live registry rows of the house bots."""
+    return registry.where(F.col("deleted_on").isNull() & F.col("user_email").endswith(domain))
+
+
+def enrol(markers: DataFrame, registry: DataFrame, users: DataFrame,
+          challenges: DataFrame) -> DataFrame:
+    """Markers after enrolling ``users`` (user_id) in every challenge.
+
+    ``markers`` are (challenge, user_id, bucket_id) rows; only undeleted
+    users are enrolled, and a user already flagged keeps one marker, so
+    enrolling twice changes nothing.
+    """
+    live = (registry.where(F.col("deleted_on").isNull())
+            .join(users.select("user_id").distinct(), "user_id")
+            .select("user_id", "bucket_id"))
+    added = spread_over_challenges(live, challenges).select("challenge", "user_id", "bucket_id")
+    return (markers.select("challenge", "user_id", "bucket_id").unionByName(added)
+            .dropDuplicates(["challenge", "bucket_id"]))
