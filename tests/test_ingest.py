@@ -1,7 +1,5 @@
 """Acceptance rules of prediction files, on made-up files."""
 
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 
 from tests.helpers import d, lines_of, table
@@ -81,7 +79,6 @@ def test_write_replaces_only_rewritten_partitions(spark, tmp_path):
     write_predictions_table(again, path)
     got = sorted((r.round_date, r.pred) for r in spark.read.parquet(path).collect())
     assert got == [(d(2023, 7, 7), 0.1), (d(2023, 7, 14), 0.3)]
-    assert Decimal("1") == Decimal(1)
 
 
 def test_prefix_filter_reaches_the_scan(spark, sf001):
@@ -90,3 +87,18 @@ def test_prefix_filter_reaches_the_scan(spark, sf001):
     plan = j.accepted_rows()._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(path,evaluation/)" in plan
     assert j.accepted_rows().where(F.col("pred").isNotNull()).count() > 0
+
+
+def test_jobs_read_a_written_ingest_the_same(spark, sf001, tmp_path):
+    from tipster.plans import common, scoring
+    out = str(tmp_path / "ingested")
+    common.write_ingest(spark, sf001, out)
+    fresh = sorted(map(tuple, scoring.live_round_log_loss(spark, sf001).collect()))
+    spark.conf.set(common.INGESTED_KEY, out)
+    try:
+        read_back = sorted(map(tuple, scoring.live_round_log_loss(spark, sf001).collect()))
+        cov = scoring.submission_coverage(spark, sf001).count()
+    finally:
+        spark.conf.unset(common.INGESTED_KEY)
+    assert [r[:5] for r in read_back] == [r[:5] for r in fresh] and cov > 0
+    assert max(abs(a[5] - b[5]) for a, b in zip(read_back, fresh)) < 1e-12

@@ -12,12 +12,22 @@ from tipster.sources.submissions import FileJudgement, judge_files
 from tipster.sources.tables import read_table
 
 
+# Session setting naming a folder written by ``write_ingest``: when set,
+# jobs read the accepted predictions and file verdicts from it (with
+# partition pruning on challenge, stage and round_date) instead of judging
+# the raw lines again.
+INGESTED_KEY = "tipster.ingested.dir"
+PREDICTION_DDL = ("challenge string, stage string, round_date date, user_id string, "
+                  "obs_date date, ticker string, pred double")
+
+
 class Inputs:
     """Lazily read tables of one data folder and derived submission views."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.ingested = spark.conf.get(INGESTED_KEY, None) or None
 
     def __call__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -39,10 +49,16 @@ class Inputs:
     @property
     def accepted(self) -> DataFrame:
         """Accepted prediction rows, one chosen file per user and round."""
+        if self.ingested:
+            schema = self.spark.createDataFrame([], PREDICTION_DDL).schema
+            return (self.spark.read.schema(schema).parquet(f"{self.ingested}/predictions")
+                    .select(*schema.fieldNames()))
         return self.judgement.accepted_rows()
 
     @property
     def accepted_files(self) -> DataFrame:
+        if self.ingested:
+            return self.spark.read.parquet(f"{self.ingested}/files").where("accepted")
         return self.judgement.files.where("accepted")
 
     def accepted_stage(self, stage: str) -> DataFrame:
@@ -50,3 +66,18 @@ class Inputs:
 
     def files_of_stage(self, stage: str) -> DataFrame:
         return self.accepted_files.where(F.col("stage") == stage)
+
+
+def write_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Judge every prediction file once and write the accepted rows (by
+    challenge, stage and round_date) and the file verdicts under ``out_dir``.
+
+    Setting the session key ``tipster.ingested.dir`` to ``out_dir`` then
+    makes every job read these tables.
+    """
+    from tipster.sources.submissions import write_predictions_table
+    t = Inputs(spark, data_dir)
+    t.ingested = None
+    write_predictions_table(t.judgement.accepted_rows(), f"{out_dir}/predictions")
+    (t.judgement.files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("challenge", "stage").parquet(f"{out_dir}/files"))
