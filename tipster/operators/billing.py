@@ -329,3 +329,11 @@ def top_up_postings(payments: DataFrame) -> DataFrame:
         F.col("paid_at").alias("transaction_timestamp"), F.lit(True).alias("transaction_side"),
         F.lit("top-up").alias("transaction_type"),
         F.col("amount").cast(money.CENTS).alias("amount"))
+
+
+SANDBOX_KEY = ["job_id", "user_email", "resource_id"]
+
+
+def sandbox_usage_of_day(jobs: DataFrame, day, staff: tuple[str, ...] = STAFF_EMAILS) -> DataFrame:
+    """Sandbox usage rows of the jobs created on one (closed) calendar day."""
+    return sandbox_usage(jobs, staff).where(F.col("day") == F.lit(day).cast("date"))
