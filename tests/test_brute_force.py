@@ -61,6 +61,7 @@ def test_matrix_cells_equal_the_long_rows(spark, sf001):
 
 
 def test_bot_round_predictions_cover_every_inference_key(spark, sf001):
+    # The boosted-trees bot has its own test; the shape is checked on the others.
     p = read_table(spark, sf001, "panel")
     out = models.bot_round_predictions(spark, p, include_trees=False)
     keys = models.scoring_rows(p, "inference").count()
