@@ -142,3 +142,10 @@ def job_outcomes(task_runs: DataFrame) -> DataFrame:
             .select("workflow_id", "user_id", "dag_id",
                     F.when(F.col("n_failed") > 0, "failed").otherwise("succeeded")
                     .alias("outcome"), "n_failed"))
+
+
+def outcome_notices(outcomes: DataFrame, registry: DataFrame) -> DataFrame:
+    """One notice per run for the mailer: the run's outcome and the e-mail of
+    the user who launched it (null when the user is not registered)."""
+    return (outcomes.join(registry.select("user_id", "user_email"), "user_id", "left")
+            .select("workflow_id", "user_id", "user_email", "dag_id", "outcome", "n_failed"))
