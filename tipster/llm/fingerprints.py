@@ -180,18 +180,19 @@ def fingerprint_edits(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half),
                       F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    versions = rows.select("part", "place", F.explode(F.array(
+    # Every use of the rows reads the same columns, so that Spark shuffles them once.
+    versions = rows.select("part", "place", "id", F.explode(F.array(
         F.struct(F.lit(0).alias("version"), F.col("text").alias("body")),
-        F.struct(F.lit(1).alias("version"), edited.alias("body")))).alias("v")).select("part", "place", "v.*")
-    made = fingerprints(versions, ["part", "place", "version"], "body")
+        F.struct(F.lit(1).alias("version"), edited.alias("body")))).alias("v")).select("part", "place", "id", "v.*")
+    made = fingerprints(versions, ["part", "place", "id", "version"], "body")
     pick = lambda v, half: F.max(F.when(F.col("version") == v, F.col(f"fp_{half}")))
-    both = made.groupBy("part", "place").agg(*(pick(v, h).alias(f"{n}_{h}") for v, n in ((0, "own"), (1, "edited"))
+    both = made.groupBy("part", "place", "id").agg(*(pick(v, h).alias(f"{n}_{h}") for v, n in ((0, "own"), (1, "edited"))
                                                for h in ("high", "low")))
     order = Window.partitionBy("part").orderBy("place")
     both = both.select("*", *(F.lead(f"own_{h}").over(order).alias(f"next_{h}") for h in ("high", "low")))
     facts = rows.where("not guest").select("part", "place", F.col("id").alias(id_column), size.cast("long").alias("n_chars"),
                                            F.sha2(edited.cast("binary"), 256).alias("edited_sha256"))
-    return facts.join(both, ["part", "place"]).select(
+    return facts.join(both.drop("id"), ["part", "place"]).select(
         id_column, "n_chars", "edited_sha256", as_text("own").alias("fingerprint"),
         as_text("edited").alias("edited_fingerprint"), likeness("own", "edited").alias("near_edited"),
         likeness("own", "next").alias("near_next"), F.col("own_high").alias("fp_high"), F.col("own_low").alias("fp_low"))
