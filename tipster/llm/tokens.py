@@ -1,7 +1,7 @@
 """Token ids of texts by a fixed public vocabulary, with the tokenizers library.
 
 Nearly all text is words seen before, so a text is cut where the vocabulary's own rules
-always cut (before a single space that follows a word) and each distinct piece is encoded
+always cut (before the space that starts a word, and after its letters) and each distinct piece is encoded
 once per Python worker.  The ids are those of the whole text encoded in one go.
 """
 
@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
-# A piece: any first character, then all but a space that starts the next word.
-PIECE = re.compile(r"(?s).(?:[^ ]+| (?!\S))*")
-REMEMBERED = 400_000
+# A piece is a word of Latin letters with the space before it, where neither a letter nor an
+# accent follows; or any character and all after it but a space that starts the next word.
+PIECE = re.compile(r"(?s) ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-@\[-`{-\x7f]|\Z)|.(?:[^ ]++| (?!\S))*+")
+REMEMBERED = 600_000
 AT_ONCE = 1_000_000  # characters
 
 
@@ -50,16 +52,15 @@ class TokenIds:
         yield from self._encode(held)
 
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
+        distinct = set().union(*texts)
+        new = [piece for piece in distinct if piece not in self.known]
         known = self.known
-        new = list(set().union(*texts).difference(known)) if texts else []
-        if len(known) + len(new) > REMEMBERED:
-            known = {piece: known[piece] for piece in set().union(*texts).intersection(known)}
-        else:
-            self.known = known
+        if len(known) + len(new) > REMEMBERED:  # the first pieces seen are the common ones; the rest is forgotten again
+            known = {piece: known[piece] for piece in distinct if piece in known}
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+            known[piece] = array("I", found.ids).tobytes()
         for pieces in texts:
-            yield b"".join(map(known.__getitem__, pieces))
+            yield b"".join([known[piece] for piece in pieces])
 
 
 def vocabulary_text(path: str) -> str:
