@@ -71,28 +71,33 @@ def canonical(text: str) -> str:
     return text
 
 
-def passages(text: str | None) -> list[tuple[bool, str]]:
-    """(whether it is the whole text, digest) of the text, its paragraphs and its lines, where any word is left."""
-    lines = [line.strip() for line in canonical(text or "").split("\n")]
-    blank = [not line.strip() for line in (text or "").split("\n")]
-    found, paragraph = [(True, " ".join(filter(None, lines)))], []
-    for line, ends in zip([*lines, ""], [*blank, True]):
-        if line:
-            found.append((False, line))
-            paragraph.append(line)
-        if ends:
-            if len(paragraph) > 1:
-                found.append((False, " ".join(paragraph)))
-            paragraph = []
-    return [(whole, sha256(p.encode()).hexdigest()) for whole, p in found if p]
-
-
-def digests(text: Column) -> Column:
+def paragraphs(text: str | None) -> list[list[str]]:
+    """The canonical lines of each blank-line separated paragraph, where any word is left."""
+    found: list[list[str]] = [[]]
+    for line, plain in zip((text or "").split("\n"), canonical(text or "").split("\n")):
+        if not line.strip():
+            found.append([])
+        elif plain.strip():
+            found[-1].append(plain.strip())
+    return [p for p in found if p]
+
+
+def passages(text: str | None, runs: list[int]) -> list[tuple[bool, str]]:
+    """(whether it is the whole text, digest) of the text, its lines, and its runs of so many paragraphs."""
+    parts = paragraphs(text)
+    joined = [" ".join(p) for p in parts]
+    found = [(True, " ".join(joined))] if parts else []
+    found += [(False, line) for p in parts if len(p) > 1 for line in p]
+    found += [(False, " ".join(joined[i: i + n])) for n in runs for i in range(len(joined) - n + 1)]
+    return [(whole, sha256(p.encode()).hexdigest()) for whole, p in found]
+
+
+def digests(text: Column, runs: list[int]) -> Column:
     """The digests of each text's passages."""
     kind = pa.list_(pa.struct([("whole", pa.bool_()), ("digest", pa.string())]))
 
     def column(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"whole": w, "digest": d} for w, d in passages(t.as_py())] for t in texts], kind)
+        return pa.array([[{"whole": w, "digest": d} for w, d in passages(t.as_py(), runs)] for t in texts], kind)
     return F.arrow_udf(column, "array<struct<whole: boolean, digest: string>>")(text)
 
 
@@ -106,11 +111,14 @@ def licensed_documents(docs: DataFrame, licenses: DataFrame, id_column: str = "d
     """One row for each document and licence found in it.
 
     ``whole_text`` says whether the document is the licence text alone, ``n_passages``
-    counts the lines and the blank-line separated paragraphs that are one.  Null and empty texts have none;
-    rows that share an id are counted together.
+    counts the lines, and the runs of as many paragraphs as some licence has, that are one.
+    Null and empty texts have none; rows that share an id are counted together.
     """
-    known = licenses.select("license", F.explode(digests(F.col("license_text"))).alias("p")).where("p.whole")
+    size = F.arrow_udf(lambda texts: pa.array([len(paragraphs(t.as_py())) for t in texts], pa.int32()), "int")
+    sizes = licenses.select(F.collect_set(size(F.col("license_text"))).alias("n")).first()["n"]
+    known = licenses.select("license", F.explode(digests(F.col("license_text"), [])).alias("p")).where("p.whole")
     known = known.select("license", "p.digest").dropna().distinct()
-    parts = docs.select(F.col(id_column).alias("id"), F.explode(digests(F.col(text))).alias("p")).select("id", "p.*")
+    runs = sorted(n for n in sizes if n)
+    parts = docs.select(F.col(id_column).alias("id"), F.explode(digests(F.col(text), runs)).alias("p")).select("id", "p.*")
     return parts.join(known, "digest").groupBy(F.col("id").alias(id_column), "license").agg(
         F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_passages"))

@@ -3,7 +3,8 @@
 A node's density is its characters for each tag, lowered where they stand in links.
 An article's node has many dense children, so the node whose children's densities have
 the largest sum is taken.  The least density on its way up to the body is the threshold
-that other parts of the page must reach to count as content too.
+that other parts of the page must reach to count as content too.  Where the page marks an
+article around the node, the short parts of that article belong to it as well.
 
 Parts whose tag, role, class or id says that they are not the article are left out first.
 """
@@ -119,10 +120,11 @@ def _content(page: _Page) -> list[bool]:
     density, total = _densities(page)
     n = len(density)
     best = max(range(n), key=lambda k: (total[k], density[k]))
-    threshold, k = density[best], best
+    threshold, k, marked = density[best], best, {page.tag[best]: best}
     while k > 0 and page.tag[k] != "body":
         k = page.parent[k]
         threshold = min(threshold, density[k]) if density[k] else threshold
+        marked.setdefault(page.tag[k], k)
     # In every part that reaches the threshold, the subtree with the largest sum is content.
     top = list(range(n))
     for k in range(n - 1, 0, -1):
@@ -130,6 +132,8 @@ def _content(page: _Page) -> list[bool]:
         if page.tag[k] in BLOCKS and total[top[k]] > total[top[above]]:
             top[above] = top[k]
     chosen = [False] * n
+    if whole := marked.get("article") or marked.get("main"):
+        chosen[whole] = True
     for k in range(n):
         under = k > 0 and chosen[page.parent[k]]
         if under:
