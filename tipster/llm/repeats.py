@@ -113,13 +113,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
     copies = texts.groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
     candidates = _repeated(halves).join(copies, "key")
 
-    def extended(body: str, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        hashes = window_hashes(words_of(body), window)
+    def extended(body: str, places: list[int], doc_id: int | None, first: int | None) -> tuple[np.ndarray, np.ndarray]:
+        # One of a text's copies speaks for all.  Chosen here and not in the join, so that
+        # this join and the last one read the same shuffled texts.
+        hashes = window_hashes(words_of(body) if doc_id == first else [], window)
         back = window - half  # a full window starts at most this far before its half
         near = np.flatnonzero(covered(np.maximum(np.array(places) - back, 0), back + 1, len(hashes)))
         return near, hashes[near]
 
-    some = texts.join(candidates, "key").where("id <=> first").select("key", "text", "places")
+    some = texts.join(candidates, "key").select("key", "text", "places", "id", "first")
     full = _repeated(_windows(some, extended))
     judged = texts.join(copies.join(full, "key", "left").select("key", "copies", "places"), "key", "left")
 
