@@ -33,6 +33,7 @@ def rows() -> list[tuple]:
     long, passage = prose(20_000), prose(60)
     texts = [prose(RANDOM.randint(1, 300)) for _ in range(60)] + [long, long + " end", None, "", " \n\t ", "one", "Zwölf Äpfel"]
     texts += [f"{prose(20)} {passage} {prose(30)}" for _ in range(5)] + [f"{passage} {passage}"] + [texts[3]] * 12
+    texts += [long] + [f"{prose(200)} {passage}"] * 2
     found = [(7 * i, text, "x", i) for i, text in enumerate(texts)]
     return found + [found[4], (None, "no id here", None, None), (None, None, None, None)]
 

@@ -116,7 +116,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
     def extended(body: str, places: list[int], doc_id: int | None, first: int | None) -> tuple[np.ndarray, np.ndarray]:
         # One of a text's copies speaks for all.  Chosen here and not in the join, so that
         # this join and the last one read the same shuffled texts.
-        hashes = window_hashes(words_of(body) if doc_id == first else [], window)
+        if doc_id != first:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        hashes = window_hashes(words_of(body), window)
         back = window - half  # a full window starts at most this far before its half
         near = np.flatnonzero(covered(np.maximum(np.array(places) - back, 0), back + 1, len(hashes)))
         return near, hashes[near]
