@@ -58,9 +58,8 @@ def _price_parts(unit: Column) -> tuple[Column, Column]:
 
 def price_job_usage(usage: DataFrame, rates: DataFrame) -> DataFrame:
     """Quantity, cost and billable amount of every distinct usage row."""
-    card = F.broadcast(rates.select("resource_id", "zone", "currency", "unit",
-                                    "cost_per_unit", "bill_per_unit")
-                       .withColumn("priced", F.lit(True)))
+    card = (rates.select("resource_id", "zone", "currency", "unit", "cost_per_unit", "bill_per_unit")
+            .withColumn("priced", F.lit(True)))
     rows = usage.distinct().join(card, ["resource_id", "zone"], "left")
     num, den = _price_parts(F.col("unit"))
     den = F.when(F.col("priced"), den)
@@ -174,7 +173,7 @@ def attribute_users(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def price_sandbox_usage(rows: DataFrame, rates: DataFrame, registry: DataFrame) -> DataFrame:
     """Price sandbox rows: bytes per terabyte, stored bytes per whole day."""
-    card = F.broadcast(rates.select("resource_id", "currency", "cost_per_unit", "bill_per_unit"))
+    card = rates.select("resource_id", "currency", "cost_per_unit", "bill_per_unit")
     rid = _rid()
     bytes_ = F.col("total_bytes").cast("decimal(20,0)")
     days = whole_days(F.col("start_timestamp"), F.col("end_timestamp")).cast("decimal(20,0)")

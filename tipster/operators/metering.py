@@ -81,7 +81,7 @@ def transfer_usage(task_runs: DataFrame) -> DataFrame:
     """Gigabytes copied by each run's sync tasks."""
     tid = F.col("task_id")
     tasks = latest_tries(task_runs).where(tid.isin(*SYNC_TASKS) | tid.endswith("-gcs-disk"))
-    tail = F.trim(F.substring_index(F.col("transfer_log"), "/", -1))
+    tail = F.trim(F.substring_index(F.col("transfer_log"), "/", -1), F.lit(" \t\n\r\x0b\x0c"))
     parts = F.split(F.col("_body"), " ", -1)
     number = F.when(F.size(parts) == 2, parts[0]).try_cast("decimal(30,9)")
     unit = F.when(F.size(parts) == 2, parts[1])

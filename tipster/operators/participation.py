@@ -17,9 +17,9 @@ from tipster.sources.submissions import valid_date
 ARTIFACT_PATTERN = r"^artifacts/([^/]+)/.+"
 EVALUATION_PATTERN = r"^evaluation/([^/]+)/.+"
 LIVE_OBJECT_PATTERN = r"^inference/([^/]+)/predictions/([^/]+)/[^/]+\z"
+# A delivery counts at any depth below the user's folder; judged files stand directly in it.
+DELIVERY_PATTERN = r"^inference/([^/]+)/predictions/([^/]+)/.+"
 MARKER_PATTERN = r"^([^/]+)/active/active\.txt\z"
-# Upper bound on the number of challenges spread over every registered user.
-MAX_CHALLENGES = 100_000
 
 
 def artifact_users(objects: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def round_participation(objects: DataFrame, registry: DataFrame) -> DataFrame:
 def live_deliveries(objects: DataFrame) -> DataFrame:
     """(challenge, round_date, user_id) of every object under a round's
     prediction folder, of any size or name."""
-    return (objects.where(F.col("path").rlike(LIVE_OBJECT_PATTERN))
+    return (objects.where(F.col("path").rlike(DELIVERY_PATTERN))
             .select(F.col("bucket").alias("challenge"),
-                    valid_date(F.regexp_extract("path", LIVE_OBJECT_PATTERN, 1)).alias("round_date"),
-                    F.regexp_extract("path", LIVE_OBJECT_PATTERN, 2).alias("user_id"))
+                    valid_date(F.regexp_extract("path", DELIVERY_PATTERN, 1)).alias("round_date"),
+                    F.regexp_extract("path", DELIVERY_PATTERN, 2).alias("user_id"))
             .where(F.col("round_date").isNotNull())
             .distinct())
 
@@ -84,17 +84,8 @@ def challenge_names(objects: DataFrame) -> DataFrame:
 
 
 def spread_over_challenges(df: DataFrame, challenges: DataFrame) -> DataFrame:
-    """Repeat every row of ``df`` once per challenge.
-
-    The challenge list is a configuration-sized set; it is collected with a
-    bound check and attached as a literal array, so no join pairs rows.
-    """
-    names = [r.challenge for r in challenges.limit(MAX_CHALLENGES + 1).collect()]
-    if len(names) > MAX_CHALLENGES:
-        raise ValueError(f"more than {MAX_CHALLENGES} challenges")
-    if not names:
-        return df.withColumn("challenge", F.lit(None).cast("string")).limit(0)
-    return df.withColumn("challenge", F.explode(F.array(*[F.lit(n) for n in sorted(names)])))
+    """Repeat every row of ``df`` once per challenge, as the callers ask for every pair."""
+    return df.crossJoin(challenges)
 
 
 def reminder_audience(objects: DataFrame, registry: DataFrame) -> DataFrame:

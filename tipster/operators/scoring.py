@@ -9,6 +9,9 @@ spread by key and never gathered per user.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,18 +199,15 @@ def targets_in_range(accepted: DataFrame, targets: DataFrame) -> DataFrame:
     days = expand_days(date_span(accepted, groups))
     rows = (days.join(targets, ["challenge", "obs_date"])
             .select(*groups, "obs_date", "ticker", "target_variable"))
-    seen = rows.select(*groups).distinct()
+    seen = rows.select(*(F.col(c).alias(f"_{c}") for c in groups), F.lit(1).alias("_seen")).distinct()
     wanted = days.select(*groups).distinct()
-    missing = wanted.join(seen, [wanted[c].eqNullSafe(seen[c]) for c in groups], "left_anti")
-    poison = missing.select(
-        *groups,
-        F.raise_error(F.concat(F.lit("no target row for predictions of "),
-                               F.col("challenge"), F.lit(" "), F.col("stage"), F.lit(" "),
-                               F.coalesce(F.col("round_date").cast("string"), F.lit("-"))))
-        .cast("date").alias("obs_date"),
-        F.lit(None).cast("string").alias("ticker"),
-        F.lit(None).cast("long").alias("target_variable"))
-    return rows.unionByName(poison)
+    found = (wanted.join(seen, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in groups]), "left")
+             .groupBy(*groups).agg(F.count("_seen").alias("_found")))
+    # The error stands in a filter, which no choice of result columns can prune.
+    error = F.raise_error(F.concat(F.lit("no target row for predictions of "), F.col("challenge"), F.lit(" "),
+                                   F.col("stage"), F.lit(" "), F.coalesce(F.col("round_date").cast("string"), F.lit("-"))))
+    missing = found.where(F.when(F.col("_found") == 0, error.cast("boolean")).otherwise(F.lit(False)))
+    return rows.unionByName(missing.select(*groups), allowMissingColumns=True)
 
 
 def live_players(live_files: DataFrame) -> DataFrame:

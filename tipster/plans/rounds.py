@@ -114,6 +114,8 @@ def _fit_inputs(t: Inputs):
     days = scoring.expand_days(scoring.date_span(preds, ["challenge"]))
     rows = (days.join(scoring.known_targets(t("targets")), ["challenge", "obs_date"])
             .select("challenge", "obs_date", "ticker", "target").distinct())
+    if missing := preds.select("challenge").distinct().join(rows, "challenge", "left_anti").first():
+        raise ValueError(f"no target row for the predictions of {missing.challenge}")
     return members, preds, rows
 
 

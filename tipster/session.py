@@ -47,9 +47,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a local one only if unset."""
+    """Return the session's checkpoint folder; where unset, a local run gets one of its own.
+
+    On a cluster the executors could not see a folder of one machine, so there it must be set.
+    """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tipster-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -28,7 +28,7 @@ MESSAGE_SCHEMA = T.StructType([
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``text``, the decoded event struct ``e`` and ``ok``."""
     raw = F.try_to_binary(F.col("data"), F.lit("base64"))
-    text = F.replace(F.decode(raw, "UTF-8"), F.lit("'"), F.lit('"'))
+    text = F.replace(F.try_validate_utf8(raw.cast("string")), F.lit("'"), F.lit('"'))
     as_map = F.from_json(F.col("text"), "map<string,string>")
     return (messages.withColumn("text", text)
             .withColumn("e", F.from_json(F.col("text"), EVENT_SCHEMA))
