@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from tests.helpers import table, ts
 from tipster.operators import billing, metering
+from tipster.plans import billing as jobs
 
 RATES = [
     {"resource_id": 3, "zone": "z1", "cost_per_unit": Decimal("0.21383"),
@@ -164,3 +165,23 @@ def test_uptime_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r.uptime_seconds for r in got] == [3 * 3600]
+
+
+def test_top_ups_post_once_and_hold_back_shared_keys(spark, tmp_path):
+    at = ts(2023, 12, 5, 9, 37, 22, 120000)
+    payment = {"user_id": "u1", "paid_at": at, "currency": "USD", "amount": Decimal("5.00")}
+    table(spark, "payments", [
+        {**payment, "external_transaction_id": "a"}, {**payment, "external_transaction_id": "a"},
+        {**payment, "user_id": "u2", "external_transaction_id": "b"},
+        {**payment, "user_id": "u2", "external_transaction_id": "c"},
+        {**payment, "user_id": "u3", "external_transaction_id": "d"},
+    ]).write.parquet(str(tmp_path / "payments.parquet"))
+    table(spark, "ledger", [
+        {"user_id": "u3", "workflow_id": "topup-1", "transaction_type": "top-up", "external_transaction_id": "d"},
+    ]).write.parquet(str(tmp_path / "ledger.parquet"))
+    posted = jobs.top_up_postings(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [(r.user_id, r.workflow_id) for r in posted] == [("u1", "topup-2023-12-05 09:37:22.12")]
+    held = spark.read.parquet(str(tmp_path / "out" / "conflicts"))
+    assert sorted(r.external_transaction_id for r in held.collect()) == ["b", "c"]
+    assert jobs.top_up_postings(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+    assert spark.read.parquet(str(tmp_path / "out" / "ledger")).count() == 1

@@ -67,20 +67,29 @@ def test_export_and_load_round_trip(spark, sf001, tmp_path):
 def test_messages_decode_and_bad_ones_are_rejected(spark, tmp_path):
     def b64(text):
         return base64.b64encode(text.encode()).decode()
-    # Made-up notification messages; the last two are deliberately broken.
+    # Made-up notification messages; those from the third on are deliberately broken.
     msgs = spark.createDataFrame([
         ("1", b64("{'event': 'sign_up', 'email': 'a@example.org', 'user': 'ann'}")),
         ("2", b64("{'event': 'submission', 'user': 'u1'}")),
         ("3", "%%%not base64%%%"),
         ("4", b64("{'event': 'sign_up', 'email'")),
+        ("5", b64("{'event': 'submission'} x")),
+        ("6", b64("{'event': 'submission'}] x")),
+        ("7", b64("{'event': 'submission'},0] x")),
+        ("8", b64("{'event': 5}")),
+        ("9", b64("{'event': 'submission', 'user': ['u1']}")),
+        ("10", b64("{'event': 'submission'}") + " "),
+        ("11", b64("['event']")),
+        ("12", None),
+        ("2", b64("{'event': 'submission', 'user': 'u1'}")),  # delivered again
     ], "message_id string, data string")
     decoded = events.decode_messages(msgs)
     assert sorted(map(tuple, events.events(decoded).collect())) == [
-        ("sign_up", "a@example.org", "ann"), ("submission", None, "u1")]
-    assert sorted(r.message_id for r in events.rejects(decoded).collect()) == ["3", "4"]
-    folder = str(tmp_path / "messages")
+        ("1", "sign_up", "a@example.org", "ann"), *[("2", "submission", None, "u1")] * 2]
+    assert sorted(r.message_id for r in events.rejects(decoded).collect()) == sorted(map(str, range(3, 13)))
+    folder = str(tmp_path / "messages.parquet")
     msgs.write.parquet(folder)
-    assert streams.decode_user_events(spark, folder, str(tmp_path / "ev")).count() == 2
+    assert streams.stream_user_events(spark, str(tmp_path), str(tmp_path / "ev")).count() == 2
 
 
 def test_certification_checks(spark):

@@ -318,16 +318,62 @@ def monthly_cost(priced: DataFrame) -> DataFrame:
                  F.sum("billable").cast("decimal(38,9)").alias("billable")))
 
 
-def top_up_postings(payments: DataFrame) -> DataFrame:
-    """Ledger credits for confirmed payments (user_id, paid_at, currency,
-    amount, external_transaction_id), keyed by the payment time."""
-    return payments.select(
+def top_up_postings(payments: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(postable, conflicting) ledger credits for confirmed payments, keyed by the payment time.
+
+    Repeated payment rows are one payment.  Payments whose own id a top-up in
+    the ledger carries have been posted before and are left out.
+    """
+    posted = ledger.where(F.col("transaction_type") == "top-up").select("external_transaction_id")
+    fresh = payments.distinct().join(posted, "external_transaction_id", "left_anti")
+    return new_postings(fresh.select(
         "user_id",
         F.concat(F.lit("topup-"), F.col("paid_at").cast("string")).alias("workflow_id"),
         F.lit("top-up").alias("workflow_type"), "currency", "external_transaction_id",
         F.col("paid_at").alias("transaction_timestamp"), F.lit(True).alias("transaction_side"),
         F.lit("top-up").alias("transaction_type"),
-        F.col("amount").cast(money.CENTS).alias("amount"))
+        F.col("amount").cast(money.CENTS).alias("amount")), ledger)
+
+
+def reconcile_charges(usage: DataFrame, rates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What every run's usage should have cost next to what the ledger charged for it.
+
+    One row per user, run and currency found on either side; a charge posted as
+    a credit counts as negative.
+    """
+    key = [*LEDGER_KEY, "currency"]
+    expected = (charges_by_run(price_job_usage(usage, rates)).groupBy(*key)
+                .agg(F.sum("amount").cast("decimal(38,2)").alias("expected")))
+    signed = F.when(F.col("transaction_side"), -F.col("amount")).otherwise(F.col("amount"))
+    charged = (ledger.where(F.col("workflow_type") == "user-job").distinct()
+               .groupBy(*key).agg(F.sum(signed).cast("decimal(38,2)").alias("charged")))
+    side = lambda c: F.coalesce(F.col(c), F.lit(0).cast("decimal(38,2)"))
+    return (expected.join(charged, key, "full")
+            .select(*key, "expected", "charged",
+                    (side("charged") - side("expected")).cast("decimal(38,2)").alias("difference"),
+                    F.when(F.col("charged").isNull(), "unbilled")
+                    .when(F.col("expected").isNull(), "unexplained")
+                    .when(F.col("charged") == F.col("expected"), "match")
+                    .otherwise("differs").alias("status")))
+
+
+def cost_of_files(files: DataFrame, runs: DataFrame, usage: DataFrame, rates: DataFrame) -> DataFrame:
+    """Runs, priced usage and unpriced usage rows behind each live file.
+
+    ``files`` has one row per challenge, round_date and user_id.
+    """
+    key = ["challenge", "round_date", "user_id"]
+    made = files.select(*key).join(runs.select(*key, "workflow_id").distinct(), key)
+    priced = (price_job_usage(usage, rates).groupBy(*LEDGER_KEY)
+              .agg(F.sum("cost").alias("cost"), F.sum("billable").alias("billable"),
+                   F.count_if(F.col("billable").isNull()).alias("n_unpriced")))
+    sums = (made.join(priced, LEDGER_KEY, "left").groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("n_runs"),
+                 *[F.sum(c).alias(c) for c in ("n_unpriced", "cost", "billable")]))
+    zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    return (files.select(*key).join(sums, key, "left")
+            .select(*key, zero("n_runs", "long"), zero("n_unpriced", "long"),
+                    zero("cost", "decimal(38,9)"), zero("billable", "decimal(38,9)")))
 
 
 SANDBOX_KEY = ["job_id", "user_email", "resource_id"]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipster.functions import metrics
+from tipster.sources.tables import FEATURE_COLUMNS
 
 KEY = ["challenge", "obs_date", "ticker"]
 ROUND = ["challenge", "round_date"]
@@ -277,3 +278,49 @@ def prediction_matrix(predictions: DataFrame, users: list[str] | None = None) ->
     """Wide form: one prediction column per user, outer-joined on the key."""
     return (predictions.groupBy("challenge", "obs_date", "ticker")
             .pivot("user_id", users).agg(F.first("pred")))
+
+
+def player_correlation(predictions: DataFrame) -> DataFrame:
+    """Pearson correlation of every two players' live predictions over the keys both predicted.
+
+    One row per challenge and pair of players with a common key; null where one
+    of them always predicted the same there.  Each pair's sums are added up
+    before the shuffle, so no task holds a pair's rows.
+    """
+    key = ["challenge", "round_date", "obs_date", "ticker"]
+    rows = predictions.where(F.col("pred").isNotNull())
+    one = rows.select(*key, F.col("user_id").alias("user_a"), F.col("pred").alias("a"))
+    two = rows.select(*key, F.col("user_id").alias("user_b"), F.col("pred").alias("b"))
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
+    return (one.join(two, key).where("user_a < user_b")
+            .groupBy("challenge", "user_a", "user_b")
+            .agg(F.count(F.lit(1)).alias("n_common"), F.count_if(F.col("a") == F.col("b")).alias("n_equal"),
+                 F.when(varies, within).alias("correlation")))
+
+
+def inference_rows(perimeter: DataFrame, ticker_map: DataFrame, panel: DataFrame) -> DataFrame:
+    """Every perimeter row of a round with the panel row of its mapped symbol.
+
+    Symbols without a map entry, and entries without a panel row, keep a row of nulls.
+    """
+    scope = perimeter.where(F.col("obs_date").isNotNull()).select(
+        "challenge", F.col("obs_date").alias("round_date"), F.col("ticker").alias("bloomberg_ticker"))
+    mapped = scope.join(ticker_map.select("bloomberg_ticker", "yahoo_ticker"), "bloomberg_ticker", "left")
+    features = panel.where(F.col("layer") == "inference").select(
+        F.col("challenge").alias("_challenge"), "obs_date", "ticker", *FEATURE_COLUMNS)
+    same = ((F.col("challenge") == F.col("_challenge")) & (F.col("round_date") == F.col("obs_date"))
+            & (F.col("yahoo_ticker") == F.col("ticker")))
+    return mapped.join(features, same, "left").select(
+        "challenge", "round_date", "obs_date", "ticker", *FEATURE_COLUMNS)
+
+
+def forecast_performance(forecast: DataFrame, targets: DataFrame, players: DataFrame) -> DataFrame:
+    """Log loss of each round's published forecast next to its players' own (``log_loss``)."""
+    own = (forecast.join(known_targets(targets), KEY).groupBy(*ROUND)
+           .agg(F.count(F.lit(1)).alias("n_pairs"),
+                metrics.log_loss(F.col("target"), F.col("pred")).alias("ensemble_loss")))
+    return (own.join(players.select(*ROUND, "log_loss"), ROUND, "left")
+            .groupBy(*ROUND, "n_pairs", "ensemble_loss")
+            .agg(F.count("log_loss").alias("n_players"), F.median("log_loss").alias("median_loss"),
+                 F.count_if(F.col("log_loss") < F.col("ensemble_loss")).alias("n_better")))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tipster.operators import billing, metering
 from tipster.plans.common import Inputs
+from tipster.session import ensure_checkpoint_dir, work_dir
+from tipster.streaming.runner import exists
 
 
 def price_job_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +127,27 @@ def collect_workflow_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Succeeded or failed per training run, capacity retries left out."""
     return metering.job_outcomes(Inputs(spark, data_dir)("task_runs"))
+
+
+def top_up_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Credits for confirmed payments that the ledger does not hold yet.
+
+    Appended in one commit to ``ledger`` below ``root``; payments held back because they share a
+    key are listed in ``conflicts`` there.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Inputs(spark, data_dir)
+    root = root or work_dir(spark, "top-ups")
+    earlier = t("ledger")
+    if exists(spark, f"{root}/ledger"):
+        earlier = earlier.unionByName(spark.read.schema(earlier.schema).parquet(f"{root}/ledger"))
+    posted, conflicts = (part.checkpoint() for part in billing.top_up_postings(t("payments"), earlier))
+    conflicts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/conflicts")
+    posted.write.mode("append").parquet(f"{root}/ledger")
+    return posted
+
+
+def reconcile_run_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run should have cost its user next to what the ledger charged."""
+    t = Inputs(spark, data_dir)
+    return billing.reconcile_charges(t("cloud_usage"), t("rate_card"), t("ledger"))

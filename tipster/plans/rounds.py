@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipster.operators import ensemble, participation, prizes, scoring, validation
+from tipster.operators import billing, ensemble, participation, prizes, scoring, validation
 from tipster.plans.common import Inputs
 
 
@@ -169,3 +169,20 @@ def refresh_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def prize_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration of every settled round's prizes across its players."""
     return prizes.prize_concentration(_settlement(spark, Inputs(spark, data_dir)))
+
+
+def round_cost_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced cloud usage behind each player's live file next to the prize that it earned."""
+    t = Inputs(spark, data_dir)
+    cost = billing.cost_of_files(t.files_of_stage("live"), t("workflow_runs"), t("cloud_usage"), t("rate_card"))
+    prize = _settlement(spark, t).select("challenge", F.col("ref_date").alias("round_date"), "user_id",
+                                         F.col("payout").cast("decimal(18,2)").alias("prize"))
+    return cost.join(prize, ["challenge", "round_date", "user_id"], "left")
+
+
+def ensemble_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss of the published forecast on each live round next to the players' own."""
+    t = Inputs(spark, data_dir)
+    accepted, targets = t.accepted, t("targets")
+    players = scoring.round_log_loss(scoring.evaluation_pairs(accepted, targets), accepted, targets)
+    return scoring.forecast_performance(scoring.blend(t.accepted_stage("live"), _fitted(spark, t)), targets, players)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipster.operators import scoring
 from tipster.plans.common import Inputs
+from tipster.session import work_dir
 from tipster.sources import submissions
+from tipster.sources.sinks import write_metric_documents
+from tipster.sources.tables import FEATURE_COLUMNS
 
 
 def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +122,43 @@ def load_predictions_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction file loaded by position; a bad row voids its file."""
     from tipster.sources.files import typed_prediction_rows
     return typed_prediction_rows(Inputs(spark, data_dir)("submission_lines"))
+
+
+def holdout_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute percentage error of every player of the hourly regression challenges."""
+    lines = Inputs(spark, data_dir)("forecast_lines")
+    accepted = submissions.judge_files(lines, layout=submissions.HOURLY).accepted_rows()
+    preds = accepted.where((F.col("stage") == "holdout") & F.col("pred").isNotNull())
+    pairs = preds.join(submissions.series_targets(lines), ["challenge", "obs_date"])
+    return scoring.metric_by_user(pairs, "mape")
+
+
+# The official metrics and the jobs that score the challenges using them.
+OFFICIAL_METRICS = {"log_loss": evaluate_holdout_submissions, "mape": holdout_mape}
+
+
+def publish_challenge_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every player's official holdout metric, also written as one document per player and challenge."""
+    scores = [job(spark, data_dir).select("challenge", "user_id", F.lit(name).alias("metric"),
+                                          F.col(name).alias("value"), "n_pairs")
+              for name, job in OFFICIAL_METRICS.items()]
+    return write_metric_documents(reduce(DataFrame.unionByName, scores), root or work_dir(spark, "metrics"))
+
+
+def player_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike every two players' live predictions are, to spot copied submissions."""
+    return scoring.player_correlation(Inputs(spark, data_dir).accepted_stage("live"))
+
+
+def inference_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every live round's perimeter in panel symbols with that date's features.
+
+    Written below ``root`` as one dataset per challenge and round, which a rerun replaces.
+    """
+    t = Inputs(spark, data_dir)
+    rows = scoring.inference_rows(t("perimeter"), t("ticker_map"), t("panel"))
+    path = root or work_dir(spark, "inference")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("challenge", "round_date").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path).select(
+        "challenge", "round_date", "obs_date", "ticker", F.array(*FEATURE_COLUMNS).alias("features"))

@@ -15,6 +15,7 @@ measured size is small and otherwise joins with skew splitting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,7 @@ NULL_PRED_MARKERS = ("", "nan", "na", "null")
 # A decimal number with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 HOLDOUT_PATTERN = r"^evaluation/([^/]+)/[^/]+\.csv\z"
 LIVE_PATTERN = r"^inference/([0-9]{4}-[0-9]{2}-[0-9]{2})/predictions/([^/]+)/[^/]+\.csv\z"
 # Rejection reasons in the order they are tested.
@@ -42,6 +44,22 @@ def valid_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
+def valid_time(text: Column) -> Column:
+    """The time of a ``yyyy-mm-dd hh:mm:ss`` text, or null when it is not one."""
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The fields of a prediction file: a date or time, perhaps a ticker, and the prediction."""
+    header: tuple[str, ...]
+    moment: Callable[[Column], Column]
+
+
+WEEKLY = Layout(EXPECTED_HEADER, valid_date)
+HOURLY = Layout(("Ref_DateTime", "pred"), valid_time)
+
+
 def with_file_location(df: DataFrame, bucket: str = "bucket", path: str = "path") -> DataFrame:
     """Add challenge, stage, round_date and user_id parsed from an object path.
 
@@ -89,20 +107,21 @@ def candidate_lines(lines: DataFrame) -> DataFrame:
     return lines.where(p.startswith("evaluation/") | p.startswith("inference/"))
 
 
-def line_checks(lines: DataFrame) -> DataFrame:
+def line_checks(lines: DataFrame, layout: Layout = WEEKLY) -> DataFrame:
     """Per-line flags of the acceptance rules, on prepared fields.
 
-    Date, prediction and key checks apply to body lines of exactly three
-    fields; a line of any other width already fails the shape rule.
+    Date, prediction and key checks apply to body lines with the layout's
+    number of fields; a line of any other width already fails the shape rule.
     """
     fields = prepare_fields(F.col("line"))
     is_header = F.col("line_no") == 0
     body = ~is_header
-    expected = F.array(*[F.lit(x) for x in EXPECTED_HEADER])
-    three = F.size("fields") == 3
-    d = F.when(body & three, F.try_element_at("fields", F.lit(1)))
-    t = F.when(body & three, F.try_element_at("fields", F.lit(2)))
-    p = F.when(body & three, F.try_element_at("fields", F.lit(3)))
+    expected = F.array(*[F.lit(x) for x in layout.header])
+    width = len(layout.header)
+    full = F.size("fields") == width
+    field = lambda n: F.when(body & full, F.try_element_at("fields", F.lit(n)))
+    d, p = field(1), field(width)
+    t = field(2) if width == 3 else F.lit(None).cast("string")
     null_pred = F.lower(p).isin(*NULL_PRED_MARKERS)
     num_pred = p.rlike(NUMBER_PATTERN)
     value = F.when(num_pred, p.try_cast("double"))
@@ -113,9 +132,9 @@ def line_checks(lines: DataFrame) -> DataFrame:
                 *FILE,
                 is_header.cast("int").alias("is_header"),
                 (is_header & (F.col("fields") == expected)).cast("int").alias("header_ok"),
-                (body & ~three).cast("int").alias("bad_shape"),
+                (body & ~full).cast("int").alias("bad_shape"),
                 flag(d == "").alias("undated"),
-                flag((d != "") & valid_date(d).isNull()).alias("bad_date"),
+                flag((d != "") & layout.moment(d).isNull()).alias("bad_date"),
                 flag(null_pred).alias("null_pred"),
                 flag(~null_pred & ~num_pred).alias("bad_pred"),
                 flag((value < 0) | (value > 1)).alias("out_of_range"),
@@ -133,6 +152,7 @@ class FileJudgement:
     """
     keys: DataFrame
     files: DataFrame
+    layout: Layout = WEEKLY
 
     def accepted_rows(self) -> DataFrame:
         """The typed long table of accepted predictions."""
@@ -140,7 +160,7 @@ class FileJudgement:
         return (self.keys.where("dated")
                 .join(good, FILE)
                 .select(*FOLDER,
-                        valid_date(F.col("key_date")).alias("obs_date"),
+                        self.layout.moment(F.col("key_date")).alias("obs_date"),
                         F.col("key_ticker").alias("ticker"), "pred"))
 
     def rejected_files(self) -> DataFrame:
@@ -153,13 +173,13 @@ COUNTS = ["n_lines", "n_header", "header_ok", "n_bad_shape", "n_undated", "n_bad
           "n_null_pred", "n_bad_pred", "n_out_of_range", "n_dup_keys"]
 
 
-def key_rows(lines: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def key_rows(lines: DataFrame, num_partitions: int | None = None, layout: Layout = WEEKLY) -> DataFrame:
     """One row per (file, dated key) with counts of every rule, plus one row
     per file for its undated lines."""
     located = candidate_lines(lines.select(*FILE, "line_no", "line"))
     if num_partitions:
         located = located.repartition(num_partitions)
-    checks = line_checks(located)
+    checks = line_checks(located, layout)
     return (checks.groupBy(*FILE, "key_date", "key_ticker")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("is_header").alias("n_header"),
@@ -177,7 +197,8 @@ def key_rows(lines: DataFrame, num_partitions: int | None = None) -> DataFrame:
 
 
 def judge_files(lines: DataFrame, listing: DataFrame | None = None,
-                num_partitions: int | None = None, keys: DataFrame | None = None) -> FileJudgement:
+                num_partitions: int | None = None, keys: DataFrame | None = None,
+                layout: Layout = WEEKLY) -> FileJudgement:
     """Judge every prediction file of ``lines``.
 
     ``listing`` (bucket, path[, size_bytes, updated_at]) names the files that
@@ -186,7 +207,7 @@ def judge_files(lines: DataFrame, listing: DataFrame | None = None,
     already computed (for example checkpointed) result of ``key_rows``.
     """
     if keys is None:
-        keys = key_rows(lines, num_partitions)
+        keys = key_rows(lines, num_partitions, layout)
     per_file = (keys.groupBy(*FILE)
                 .agg(F.sum("n").alias("n_lines"),
                      F.sum("n_header").alias("n_header"),
@@ -226,7 +247,22 @@ def judge_files(lines: DataFrame, listing: DataFrame | None = None,
              .withColumn("header_ok", F.col("header_ok") > 0)
              .withColumn("reason", reason)
              .withColumn("accepted", F.col("chosen") & F.col("reason").isNull()))
-    return FileJudgement(keys=keys, files=files)
+    return FileJudgement(keys=keys, files=files, layout=layout)
+
+
+def series_targets(lines: DataFrame) -> DataFrame:
+    """Realised values of hourly challenges: challenge, obs_date (a time) and target.
+
+    They are the body lines of ``data/series.csv`` with six fields, a valid time first
+    and an integer last; other lines are ignored and repeated lines repeat the target.
+    """
+    fields = F.col("fields")
+    return (lines.where((F.col("path") == "data/series.csv") & (F.col("line_no") > 0))
+            .select(F.col("bucket").alias("challenge"), prepare_fields(F.col("line")).alias("fields"))
+            .where(F.size("fields") == 6)
+            .select("challenge", valid_time(fields[0]).alias("obs_date"),
+                    F.when(fields[5].rlike(r"^[+-]?[0-9]+\z"), fields[5].try_cast("long")).alias("target"))
+            .dropna())
 
 
 def accepted_predictions(lines: DataFrame) -> DataFrame:

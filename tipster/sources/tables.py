@@ -69,9 +69,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("external_transaction_id", S), ("transaction_timestamp", TS),
         ("transaction_side", B), ("transaction_type", S),
         ("amount", T.DecimalType(18, 2))),
+    "payments": _struct(
+        ("user_id", S), ("paid_at", TS), ("currency", S), ("amount", T.DecimalType(18, 2)),
+        ("external_transaction_id", S)),
+    "messages": _struct(("message_id", S), ("data", S)),
+    "workflow_runs": _struct(
+        ("workflow_id", S), ("user_id", S), ("challenge", S), ("started_at", TS), ("round_date", DT)),
+    "forecast_lines": _struct(
+        ("bucket", S), ("path", S), ("line_no", L), ("line", S)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+# Feeds of outside services, which are no part of the production layers.
+FEEDS = ("payments", "messages", "workflow_runs", "forecast_lines")
+LAYER_TABLES = tuple(name for name in SCHEMAS if name not in FEEDS)
 
 
 def table_path(data_dir: str, name: str) -> str:

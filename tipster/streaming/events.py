@@ -2,8 +2,8 @@
 
 A message's ``data`` is the base64 of UTF-8 text holding a JSON object
 written with single quotes.  Decoding is base64, then UTF-8, then single
-quotes read as double quotes, then JSON; a message that fails any step goes
-to a rejects table instead of the output.
+quotes read as double quotes, then JSON; a message that fails any step, or
+whose members are not texts, goes to a rejects table instead of the output.
 """
 
 from __future__ import annotations
@@ -14,30 +14,34 @@ from pyspark.sql import types as T
 
 from tipster.streaming.runner import read_batches, run_to_end, write_batch
 
+BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 EVENT_SCHEMA = T.StructType([
+    T.StructField("message_id", T.StringType()),
     T.StructField("event", T.StringType()),
     T.StructField("email", T.StringType()),
     T.StructField("user", T.StringType()),
 ])
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("message_id", T.StringType()),
-    T.StructField("data", T.StringType()),
-])
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``text``, the decoded event struct ``e`` and ``ok``."""
-    raw = F.try_to_binary(F.col("data"), F.lit("base64"))
+    """Add ``event``, ``email``, ``user`` and ``ok``."""
+    raw = F.when(F.col("data").rlike(BASE64), F.try_to_binary(F.col("data"), F.lit("base64")))
     text = F.replace(F.try_validate_utf8(raw.cast("string")), F.lit("'"), F.lit('"'))
-    as_map = F.from_json(F.col("text"), "map<string,string>")
-    return (messages.withColumn("text", text)
-            .withColumn("e", F.from_json(F.col("text"), EVENT_SCHEMA))
-            .withColumn("ok", F.col("text").isNotNull() & as_map.isNotNull()
-                        & F.col("e.event").isNotNull()))
+    # The JSON reader ignores what follows the first value.  Read as the only element of a
+    # list, and again as the first of two, the text can only be one whole value.
+    read = lambda end: F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit(end)))
+    parsed = messages.withColumn("text", text).withColumn("alone", read("]")).withColumn("followed", read(",0]"))
+    part = lambda column, path: F.try_variant_get(column, path, "variant")
+    kind = lambda name: F.schema_of_variant(part("alone", f"$[0].{name}"))
+    optional = lambda name: F.coalesce(kind(name), F.lit("VOID")).isin("STRING", "VOID")
+    whole = part("alone", "$[1]").isNull() & part("followed", "$[1]").isNotNull()
+    ok = whole & (kind("event") == "STRING") & optional("email") & optional("user")
+    return parsed.select("message_id", "data", F.coalesce(ok, F.lit(False)).alias("ok"), *(
+        F.try_variant_get("alone", f"$[0].{name}", "string").alias(name) for name in ("event", "email", "user")))
 
 
 def events(decoded: DataFrame) -> DataFrame:
-    return decoded.where("ok").select("e.event", "e.email", "e.user")
+    return decoded.where("ok").select("message_id", "event", "email", "user")
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
@@ -45,14 +49,17 @@ def rejects(decoded: DataFrame) -> DataFrame:
 
 
 def decode_stream(spark: SparkSession, messages_stream: DataFrame, root: str) -> None:
-    """Decode every message of the stream once into events and rejects."""
+    """Decode every message of the stream once into events and rejects.
+
+    A message delivered again has the same ``message_id`` and is passed over.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).persist()
         write_batch(events(decoded), f"{root}/events", batch_id)
         write_batch(rejects(decoded), f"{root}/rejects", batch_id)
         decoded.unpersist()
 
-    run_to_end(messages_stream.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
+    run_to_end(messages_stream.dropDuplicates(["message_id"]).writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
 
 
 def decoded_events(spark: SparkSession, root: str) -> DataFrame:
