@@ -126,10 +126,16 @@ def test_dense_runs_are_linked_across_pages(spark, monkeypatch):
 
 def test_token_words_round_trip():
     numbers = np.random.default_rng(2)
-    for n in (0, 1, 239, 1023, 1024, 1025, 4000):
-        for most in (1, 2, 900, 50_000, 2**32, 2**63):
-            ids = numbers.integers(0, most, n, dtype=np.uint64) * numbers.integers(0, 2, n, dtype=np.uint64)
-            assert np.array_equal(token_files.decode(*token_files.encode(ids), n), ids)
+    documents = [numbers.integers(0, most, n, dtype=np.uint64) * numbers.integers(0, 2, n, dtype=np.uint64)
+                 for n in (0, 1, 239, 1023, 1024, 1025, 4000) for most in (1, 2, 900, 50_000, 2**32, 2**63)]
+    sizes = list(map(len, documents))
+    coded = token_files.encode(documents)
+    assert all(map(np.array_equal, token_files.decode(coded, sizes), documents))
+    for ids, together in zip(documents, coded):  # a document's words do not depend on its neighbours
+        alone = token_files.encode([ids])
+        assert all(map(np.array_equal, alone[0], together))
+        assert np.array_equal(token_files.decode(alone, [len(ids)])[0], ids)
+    assert token_files.encode([]) == token_files.decode([], []) == []
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

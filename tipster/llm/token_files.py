@@ -27,25 +27,36 @@ from tipster.llm.tokens import TokenIds
 SELECTORS = [(240, 0), (120, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6),
              (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 BLOCK = 1024
+AT_ONCE = 256  # documents coded together
 WIDEST = np.uint64(1 << 60)
 FILE = "id long, start long, n_tokens long, words binary, blocks binary, escapes binary"
 
 
-def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, the first word of each block, and escapes as (place, id) pairs."""
-    ids = ids.astype(np.uint64)
+Coded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def encode(parts: list[np.ndarray]) -> list[Coded]:
+    """For each document's ids: words, the first word of each block, and escapes as (place, id) pairs.
+
+    The documents are coded in the same array operations; each starts at a word of its own.
+    """
+    sizes = np.array([len(part) for part in parts], np.int64)
+    doc_end = np.cumsum(sizes)
+    doc_start = doc_end - sizes
+    ids = np.concatenate([*parts, np.zeros(0, np.uint64)]).astype(np.uint64)
+    n = len(ids)
     escaped = np.flatnonzero(ids >= WIDEST)
     escapes = np.stack([escaped.astype(np.uint64), ids[escaped]], axis=1)
     ids[escaped] = 0
-    n = len(ids)
     places = np.arange(n)
-    block_end = np.minimum((places // BLOCK + 1) * BLOCK, n)
+    within = places - np.repeat(doc_start, sizes)
+    block_end = np.minimum(places - within % BLOCK + BLOCK, np.repeat(doc_end, sizes))
     choice = np.full(n, len(SELECTORS) - 1)
     taken = np.ones(n, np.int64)
     for selector in range(len(SELECTORS) - 2, -1, -1):
         count, bits = SELECTORS[selector]
         wide = np.where(ids >> np.uint64(bits), places, n)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1] if n else wide
+        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
         end = np.minimum(places + count, block_end)
         fits = next_wide >= end
         if not fits.any():
@@ -65,19 +76,38 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             for k in range(count):
                 value = np.where(k < taken[starts[own]], padded[starts[own] + k], np.uint64(0))
                 words[own] |= value << np.uint64(k * bits)
-    return words, np.searchsorted(starts, np.arange(0, n, BLOCK)).astype(np.uint32), escapes
-
-
-def decode(words: np.ndarray, blocks: np.ndarray, escapes: np.ndarray, n: int) -> np.ndarray:
-    """The ids that ``encode`` was given."""
-    out = np.zeros(n, np.uint64)
-    if n:
+    first_word, last_word = np.searchsorted(starts, doc_start), np.searchsorted(starts, doc_end)
+    blocks = np.searchsorted(starts, np.flatnonzero(within % BLOCK == 0))
+    block_cuts = np.cumsum(-(-sizes // BLOCK))
+    escape_cuts = np.searchsorted(escaped, doc_end)
+    coded, block, escape = [], 0, 0
+    for start, a, b, next_block, next_escape in zip(doc_start, first_word, last_word, block_cuts, escape_cuts):
+        own = escapes[escape:next_escape] - np.array([start, 0], np.uint64)
+        coded.append((words[a:b], (blocks[block:next_block] - a).astype(np.uint32), own))
+        block, escape = next_block, next_escape
+    return coded
+
+
+def decode(parts: list[Coded], sizes: list[int]) -> list[np.ndarray]:
+    """The ids that ``encode`` was given, documents together."""
+    sizes = np.array(sizes, np.int64)
+    doc_end = np.cumsum(sizes)
+    doc_start = doc_end - sizes
+    out = np.zeros(int(sizes.sum()), np.uint64)
+    if len(out):
+        words = np.concatenate([w for w, _, _ in parts])
+        word_counts = np.array([len(w) for w, _, _ in parts])
+        block_counts = np.array([len(b) for _, b, _ in parts])
+        blocks = np.concatenate([b for _, b, _ in parts]) + np.repeat(np.cumsum(word_counts) - word_counts, block_counts)
+        number = np.arange(len(blocks)) - np.repeat(np.cumsum(block_counts) - block_counts, block_counts)
+        block_start = np.repeat(doc_start, block_counts) + number * BLOCK
+        block_end = np.minimum(block_start + BLOCK, np.repeat(doc_end, block_counts))
         selector = (words >> np.uint64(60)).astype(np.int64)
         counts = np.array([c for c, _ in SELECTORS])[selector]
-        before = np.concatenate([[0], np.cumsum(counts)[:-1]])
-        block = np.searchsorted(blocks, np.arange(len(words)), side="right") - 1
-        first = block * BLOCK + before - before[blocks[block]]
-        end = np.minimum((block + 1) * BLOCK, n)
+        before = np.cumsum(counts) - counts
+        block = np.repeat(np.arange(len(blocks)), np.diff(np.append(blocks, len(words))))
+        first = block_start[block] + before - before[blocks[block]]
+        end = block_end[block]
         for s, (count, bits) in enumerate(SELECTORS):
             own = np.flatnonzero(selector == s)
             if bits and len(own):
@@ -85,8 +115,11 @@ def decode(words: np.ndarray, blocks: np.ndarray, escapes: np.ndarray, n: int) -
                 values = (words[own, None] >> (np.arange(count) * bits).astype(np.uint64)) & np.uint64((1 << bits) - 1)
                 real = places < end[own, None]
                 out[places[real]] = values[real]
-    out[escapes[:, 0].astype(np.int64)] = escapes[:, 1]
-    return out
+    found = [out[a:b] for a, b in zip(doc_start, doc_end)]
+    for ids, (_, _, escapes) in zip(found, parts):
+        if len(escapes):
+            ids[escapes[:, 0].astype(np.int64)] = escapes[:, 1]
+    return found
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0,
@@ -101,11 +134,11 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, start = TokenIds.of(shared.value), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part, rows = batch.slice(at, 512), []
-                for key, ids in zip(part.column(0).to_pylist(), tokens.encode(t.as_py() for t in part.column(1))):
-                    ids = np.frombuffer(ids + end, "<u4")
-                    rows.append((key, start, len(ids), *(x.tobytes() for x in encode(ids))))
+            for at in range(0, batch.num_rows, AT_ONCE):
+                part, rows = batch.slice(at, AT_ONCE), []
+                found = [np.frombuffer(ids + end, "<u4") for ids in tokens.encode(t.as_py() for t in part.column(1))]
+                for key, ids, coded in zip(part.column(0).to_pylist(), found, encode(found)):
+                    rows.append((key, start, len(ids), *(x.tobytes() for x in coded)))
                     start += len(ids)
                 kinds = [pa.int64()] * 3 + [pa.binary()] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -124,10 +157,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
 
     def column(words: pa.Array, blocks: pa.Array, escapes: pa.Array, n: pa.Array) -> pa.Array:
-        parts = zip(words, blocks, escapes, n.to_pylist())
-        return pa.array([decode(np.frombuffer(w.as_buffer(), "<u8"), np.frombuffer(b.as_buffer(), "<u4"),
-                                np.frombuffer(e.as_buffer(), "<u8").reshape(-1, 2), size).astype("<u4").tobytes()
-                         for w, b, e, size in parts], pa.binary())
+        parts = [(np.frombuffer(w.as_buffer(), "<u8"), np.frombuffer(b.as_buffer(), "<u4"),
+                  np.frombuffer(e.as_buffer(), "<u8").reshape(-1, 2)) for w, b, e in zip(words, blocks, escapes)]
+        sizes = n.to_pylist()
+        found = (ids for at in range(0, len(parts), AT_ONCE) for ids in decode(parts[at: at + AT_ONCE], sizes[at: at + AT_ONCE]))
+        return pa.array([ids.astype("<u4").tobytes() for ids in found], pa.binary())
 
     ids = F.arrow_udf(column, "binary")("words", "blocks", "escapes", "n_tokens")
     return rows.join(files, "file").select("id", (F.col("before") + F.col("start")).alias("start"),
