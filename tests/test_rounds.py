@@ -6,9 +6,10 @@ from decimal import Decimal
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.helpers import d
+from tests.helpers import d, table
 from tipster.functions import metrics
 from tipster.operators import ensemble, participation, prizes, scoring
+from tipster.plans import scoring as scoring_jobs
 
 KEYS = ["challenge", "obs_date", "ticker"]
 
@@ -150,3 +151,31 @@ def test_enrolment_adds_live_users_once(spark):
     twice = participation.enrol(once, registry, bots, challenges)
     assert sorted(map(tuple, once.collect())) == [("c", "bot", "bb"), ("c", "human", "hb")]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_inference_dataset_keeps_unmapped_symbols_and_replaces_rounds(spark, tmp_path):
+    day = d(2023, 7, 7)
+    table(spark, "perimeter", [{"challenge": c, "obs_date": day, "ticker": t}
+                               for c, t in (("one", "A"), ("two", "A"), ("one", "B"), ("one", "C"))]
+          + [{"challenge": "one", "ticker": "A"}]).write.parquet(str(tmp_path / "perimeter.parquet"))
+    table(spark, "ticker_map", [{"bloomberg_ticker": "A", "yahoo_ticker": "a"}, {"bloomberg_ticker": "B"},
+                                {"yahoo_ticker": "c"}]).write.parquet(str(tmp_path / "ticker_map.parquet"))
+    table(spark, "panel", [{"challenge": "one", "layer": "inference", "obs_date": day, "ticker": "a", "ret_open_1w": 0.5},
+                           {"challenge": "one", "layer": "train", "obs_date": day, "ticker": "a"}]
+          ).write.parquet(str(tmp_path / "panel.parquet"))
+    for _ in range(2):
+        rows = scoring_jobs.inference_dataset(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        found = sorted((r.challenge, r.ticker or "", r.features[0] or 0) for r in rows)
+        assert found == [("one", "", 0), ("one", "", 0), ("one", "a", 0.5), ("two", "", 0)]
+
+
+def test_player_correlation_stays_within_a_challenge(spark):
+    preds = spark.createDataFrame(
+        [(c, d(2023, 7, 7), u, d(2023, 7, 7), t, p) for c, u, values in (
+            ("one", "x", (0.1, 0.9, 0.4)), ("one", "y", (0.1, 0.9, 0.4)), ("one", "z", (0.5, 0.5, None)),
+            ("two", "x", (0.1, 0.2, 0.3)), ("two", "w", (0.3, 0.2, 0.1))) for t, p in zip("ABC", values)],
+        "challenge string, round_date date, user_id string, obs_date date, ticker string, pred double")
+    found = {(r.challenge, r.user_a, r.user_b): (r.n_common, r.n_equal, r.correlation and round(r.correlation, 9))
+             for r in scoring.player_correlation(preds).collect()}
+    assert found == {("one", "x", "y"): (3, 3, 1.0), ("one", "x", "z"): (2, 0, None), ("one", "y", "z"): (2, 0, None),
+                     ("two", "w", "x"): (3, 1, -1.0)}

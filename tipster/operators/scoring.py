@@ -292,11 +292,13 @@ def player_correlation(predictions: DataFrame) -> DataFrame:
     one = rows.select(*key, F.col("user_id").alias("user_a"), F.col("pred").alias("a"))
     two = rows.select(*key, F.col("user_id").alias("user_b"), F.col("pred").alias("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
+    # Not corr(): with ANSI errors on, it fails where a player's values are all equal.
+    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    within = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
     return (one.join(two, key).where("user_a < user_b")
             .groupBy("challenge", "user_a", "user_b")
             .agg(F.count(F.lit(1)).alias("n_common"), F.count_if(F.col("a") == F.col("b")).alias("n_equal"),
-                 F.when(varies, within).alias("correlation")))
+                 F.when(ratio.isNotNull(), within).alias("correlation")))
 
 
 def inference_rows(perimeter: DataFrame, ticker_map: DataFrame, panel: DataFrame) -> DataFrame:
