@@ -78,7 +78,8 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("email", *s) for s in _emails(text))
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         if 16 <= len(_digits(m[0])) <= 19 and passes_luhn(m[0]):
