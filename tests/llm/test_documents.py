@@ -182,7 +182,9 @@ def test_packing(docs, rows, empty):
     assert packing.pack(empty, vocabulary).collect() == []
 
 
-def test_repeated_passages(docs, rows, empty):
+@pytest.mark.parametrize("at_once", [50, 500_000])
+def test_repeated_passages(docs, rows, empty, monkeypatch, at_once):
+    monkeypatch.setattr(repeats, "AT_ONCE", at_once)
     texts = [repeats.words_of(t) for _, t, *_ in rows]
     windows = Counter(tuple(w[i: i + 35]) for w in texts for i in range(len(w) - 34))
     wanted = Counter()
@@ -231,6 +233,7 @@ def test_personal_data():
     assert personal_data.find_spans("part 078-05-1120") == []
     assert personal_data.redact_text("mail a@b.example now") == "mail <EMAIL> now"
     assert personal_data.find_spans(None) == [] and personal_data.redact_text(None) is None
+    assert [s.kind for s in personal_data.find_spans("0" * 5000 + ".0.0.1")] == ["ip"]
     assert personal_data.find_spans("9" * 200_000 + "@" * 1000 + "a" * 200_000) == []
 
 

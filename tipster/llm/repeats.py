@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+AT_ONCE = 500_000  # windows dealt together
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -80,21 +81,47 @@ def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
+def _dealt(found: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The windows of some texts, with those of a common passage dealt to several hashes.
+
+    Two or three windows with one hash keep it, and tell other tasks of the passage.  The next
+    ones follow in groups of two or three, each with a hash of its own: a group is proof enough
+    that its windows repeat, so no task gets all places of a passage.
+    """
+    places, hashes = (np.concatenate(c) for c in zip(*found.values()))
+    keys = np.repeat(np.array(list(found), np.int64), [len(p) for p, _ in found.values()])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    sizes = np.diff(np.append(first, len(hashes)))
+    rank = np.arange(len(hashes)) - np.repeat(first, sizes)
+    group = np.minimum(rank // 2, np.repeat(np.maximum(sizes // 2 - 1, 0), sizes))
+    hashes = hashes + group.astype(np.uint64) * np.uint64(MULTIPLIER)
+    return pa.RecordBatch.from_arrays([pa.array(keys[order]), pa.array(places[order].astype(np.int32)),
+                                       pa.array(hashes.view(np.int64))], ["key", "place", "hash"])
+
+
 def _windows(rows: DataFrame, find: Callable) -> DataFrame:
     """``key``, ``place`` and ``hash`` of the windows that ``find(text, *others)`` returns for each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = {}, 0
         for batch in batches:
             for key, *given in zip(*batch.columns):
                 places, hashes = find(*(g.as_py() for g in given))
                 if len(places):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(places), key.as_py())), pa.array(places.astype(np.int32)),
-                        pa.array(hashes.view(np.int64))], ["key", "place", "hash"])
+                    found[key.as_py()] = places, hashes  # copies of a text count once
+                    size += len(places)
+                if size >= AT_ONCE:
+                    yield _dealt(found)
+                    found, size = {}, 0
+        if found:
+            yield _dealt(found)
     return rows.mapInArrow(run, "key long, place int, hash long")
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
     """For each text (``key``) the ``places`` of its windows that also stand at another place or in another text."""
+    windows = windows.repartition("hash")  # found and shuffled once for both uses
     same = windows.groupBy("hash").agg(*(f(c).alias(f"{n}_{c}") for c in ("key", "place") for n, f in (("min", F.min), ("max", F.max))))
     several = same.where("min_key <> max_key or min_place <> max_place").select("hash")
     return windows.join(several, "hash").groupBy("key").agg(F.collect_set("place").alias("places"))
