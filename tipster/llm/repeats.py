@@ -121,7 +121,8 @@ def _windows(rows: DataFrame, find: Callable) -> DataFrame:
 
 def _repeated(windows: DataFrame) -> DataFrame:
     """For each text (``key``) the ``places`` of its windows that also stand at another place or in another text."""
-    windows = windows.repartition("hash")  # found and shuffled once for both uses
+    # Found and shuffled once for both uses, which needs the filters that Spark would add to one of them.
+    windows = windows.where("key is not null and place is not null and hash is not null").repartition("hash")
     same = windows.groupBy("hash").agg(*(f(c).alias(f"{n}_{c}") for c in ("key", "place") for n, f in (("min", F.min), ("max", F.max))))
     several = same.where("min_key <> max_key or min_place <> max_place").select("hash")
     return windows.join(several, "hash").groupBy("key").agg(F.collect_set("place").alias("places"))
