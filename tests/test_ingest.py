@@ -90,15 +90,17 @@ def test_prefix_filter_reaches_the_scan(spark, sf001):
 
 
 def test_jobs_read_a_written_ingest_the_same(spark, sf001, tmp_path):
-    from tipster.plans import common, scoring
+    from tipster.plans import common
     out = str(tmp_path / "ingested")
     common.write_ingest(spark, sf001, out)
-    fresh = sorted(map(tuple, scoring.live_round_log_loss(spark, sf001).collect()))
-    spark.conf.set(common.INGESTED_KEY, out)
-    try:
-        read_back = sorted(map(tuple, scoring.live_round_log_loss(spark, sf001).collect()))
-        cov = scoring.submission_coverage(spark, sf001).count()
-    finally:
-        spark.conf.unset(common.INGESTED_KEY)
-    assert [r[:5] for r in read_back] == [r[:5] for r in fresh] and cov > 0
-    assert max(abs(a[5] - b[5]) for a, b in zip(read_back, fresh)) < 1e-12
+    whole = common.Inputs(spark, sf001)
+    rows = lambda df: sorted(map(str, df.collect()))
+    judged = rows(whole.accepted)
+    assert judged and rows(common.Inputs(spark, sf001, out).accepted) == judged
+    for stage in ("holdout", "live"):
+        # All files judged together, one stage's files alone, and the written tables.
+        ways = whole, common.Inputs(spark, sf001), common.Inputs(spark, sf001, out)
+        found = [rows(t.accepted_stage(stage)) for t in ways]
+        assert found[0] and found[0] == found[1] == found[2]
+        files = [rows(t.files_of_stage(stage).select("path", "user_id", "round_date")) for t in ways]
+        assert files[0] and files[0] == files[1] == files[2]

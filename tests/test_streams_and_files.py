@@ -24,6 +24,20 @@ def test_stream_ingest_equals_batch_ingest(spark, sf001, tmp_path):
     assert _same(streamed.select(*batch.columns), batch)
 
 
+def test_a_rejected_later_file_still_replaces_the_earlier_one(spark, tmp_path):
+    # Made-up files: the second names the greater path, and its prediction is deliberately broken.
+    folder, root = str(tmp_path / "submission_lines.parquet"), str(tmp_path / "out")
+    place = "inference/2023-07-07/predictions"
+    deliveries = [(f"{place}/u1/a.csv", "0.1"), (f"{place}/u1/b.csv", "high"), (f"{place}/u2/a.csv", "0.3")]
+    counts = []
+    for path, pred in deliveries:
+        lines = lines_of("eq", path, ["OBS_DATE,Ticker,pred", f"2023-07-07,A,{pred}"])
+        table(spark, "submission_lines", lines).write.mode("append").parquet(folder)
+        found = streams.stream_submission_ingest(spark, str(tmp_path), root)
+        counts.append([(r.user_id, r.pred) for r in found.collect()])
+    assert counts == [[("u1", 0.1)], [], [("u2", 0.3)]]
+
+
 def test_stream_ledger_posts_new_keys_once(spark, sf01, tmp_path):
     root = str(tmp_path / "ledger")
     posted = streams.stream_ledger(spark, sf01, root)

@@ -8,33 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipster.session import ensure_checkpoint_dir
-from tipster.sources.submissions import FileJudgement, judge_files
+from tipster.sources.submissions import FileJudgement, judge_files, write_predictions_table
 from tipster.sources.tables import read_table
 
 
-# Session setting naming a folder written by ``write_ingest``: when set,
-# jobs read the accepted predictions and file verdicts from it (with
-# partition pruning on challenge, stage and round_date) instead of judging
-# the raw lines again.
-INGESTED_KEY = "tipster.ingested.dir"
 PREDICTION_DDL = ("challenge string, stage string, round_date date, user_id string, "
                   "obs_date date, ticker string, pred double")
+# Where each stage's prediction files lie in a bucket.
+STAGE_PREFIXES = {"holdout": "evaluation/", "live": "inference/"}
 
 
 class Inputs:
-    """Lazily read tables of one data folder and derived submission views."""
+    """Lazily read tables of one data folder and derived submission views.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``ingested`` may name a folder that ``write_ingest`` wrote for the same data: accepted
+    predictions and file verdicts are then read from it instead of judging the raw lines.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, ingested: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.ingested = spark.conf.get(INGESTED_KEY, None) or None
+        self.ingested = ingested
+        self._by_stage: dict[str, FileJudgement] = {}
 
     def __call__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
-    def judgement(self) -> FileJudgement:
-        """All prediction files judged once per job.
+    def _judge(self, lines: DataFrame) -> FileJudgement:
+        """Prediction files judged once per job.
 
         The per-key aggregate is checkpointed into the session's checkpoint
         folder: every later use (file verdicts, accepted rows, several
@@ -42,9 +43,21 @@ class Inputs:
         the lineage is cut, so a lost executor does not replay the parse.
         """
         ensure_checkpoint_dir(self.spark)
-        judged = judge_files(self("submission_lines"))
-        keys = judged.keys.checkpoint(eager=True)
-        return judge_files(self("submission_lines"), keys=keys)
+        return judge_files(lines, keys=judge_files(lines).keys.checkpoint(eager=True))
+
+    @cached_property
+    def judgement(self) -> FileJudgement:
+        """All prediction files, judged."""
+        return self._judge(self("submission_lines"))
+
+    def _judgement_of(self, stage: str) -> FileJudgement:
+        """At least the stage's files; the other stage's lines are read only if a job needs both."""
+        if "judgement" in self.__dict__:
+            return self.judgement
+        if stage not in self._by_stage:
+            lines = self("submission_lines").where(F.col("path").startswith(STAGE_PREFIXES[stage]))
+            self._by_stage[stage] = self._judge(lines)
+        return self._by_stage[stage]
 
     @property
     def accepted(self) -> DataFrame:
@@ -55,29 +68,22 @@ class Inputs:
                     .select(*schema.fieldNames()))
         return self.judgement.accepted_rows()
 
-    @property
-    def accepted_files(self) -> DataFrame:
-        if self.ingested:
-            return self.spark.read.parquet(f"{self.ingested}/files").where("accepted")
-        return self.judgement.files.where("accepted")
-
     def accepted_stage(self, stage: str) -> DataFrame:
-        return self.accepted.where(F.col("stage") == stage)
+        rows = self.accepted if self.ingested else self._judgement_of(stage).accepted_rows()
+        return rows.where(F.col("stage") == stage)
 
     def files_of_stage(self, stage: str) -> DataFrame:
-        return self.accepted_files.where(F.col("stage") == stage)
+        files = (self.spark.read.parquet(f"{self.ingested}/files") if self.ingested
+                 else self._judgement_of(stage).files)
+        return files.where(F.col("accepted") & (F.col("stage") == stage))
 
 
 def write_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Judge every prediction file once and write the accepted rows (by
-    challenge, stage and round_date) and the file verdicts under ``out_dir``.
-
-    Setting the session key ``tipster.ingested.dir`` to ``out_dir`` then
-    makes every job read these tables.
+    challenge, stage and round_date) and the file verdicts under ``out_dir``,
+    for ``Inputs`` to read.
     """
-    from tipster.sources.submissions import write_predictions_table
     t = Inputs(spark, data_dir)
-    t.ingested = None
     write_predictions_table(t.judgement.accepted_rows(), f"{out_dir}/predictions")
     (t.judgement.files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("challenge", "stage").parquet(f"{out_dir}/files"))

@@ -145,12 +145,16 @@ def blend_live_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.blend(live, weights)
 
 
-def _settlement(spark: SparkSession, t: Inputs) -> DataFrame:
+def _settlement(spark: SparkSession, t: Inputs, latest_only: bool = False) -> DataFrame:
+    """Shares and payouts of every settled round, or of those on the latest settled date."""
     live = t.accepted_stage("live")
     rows = scoring.round_target_rows(live, t("targets"))
     players = scoring.live_players(t.files_of_stage("live"))
     players = players.join(rows.select("challenge", "round_date").distinct(),
                            ["challenge", "round_date"], "left_semi")
+    if latest_only:
+        latest = F.col("round_date") == F.lit(players.agg(F.max("round_date")).first()[0])
+        live, rows, players = live.where(latest), rows.where(latest), players.where(latest)
     weights = ensemble.fit_weights(spark, rows, live, players, ["challenge", "round_date"])
     return prizes.shares_and_payouts(weights)
 
@@ -163,7 +167,7 @@ def settle_round_prizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of the latest settled prize round."""
     t = Inputs(spark, data_dir)
-    return prizes.leaderboard(_settlement(spark, t), t("user_registry"))
+    return prizes.leaderboard(_settlement(spark, t, latest_only=True), t("user_registry"))
 
 
 def prize_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def evaluation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_round_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss, pairs and skipped keys per live round and user."""
     t = Inputs(spark, data_dir)
-    accepted = t.accepted
+    accepted = t.accepted_stage("live")
     pairs = scoring.evaluation_pairs(accepted, t("targets"))
     return scoring.round_log_loss(pairs, accepted, t("targets"))
 
@@ -51,20 +51,21 @@ def trailing_user_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reliability table of holdout predictions per user."""
-    return scoring.calibration(evaluation_pairs(spark, data_dir))
+    t = Inputs(spark, data_dir)
+    return scoring.calibration(scoring.evaluation_pairs(t.accepted_stage("holdout"), t("targets")))
 
 
 def submission_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each live round's perimeter covered by every accepted file."""
     t = Inputs(spark, data_dir)
     scope = scoring.round_scope(t("perimeter"), t("ticker_map"))
-    return scoring.coverage(t.accepted, t.files_of_stage("live"), scope)
+    return scoring.coverage(t.accepted_stage("live"), t.files_of_stage("live"), scope)
 
 
 def evaluate_holdout_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout log loss and coverage per challenge and user."""
     t = Inputs(spark, data_dir)
-    return scoring.holdout_scores(t.accepted, t("targets"))
+    return scoring.holdout_scores(t.accepted_stage("holdout"), t("targets"))
 
 
 def targets_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def targets_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live round's target rows against every player's prediction."""
     t = Inputs(spark, data_dir)
-    return scoring.align_with_targets(t.accepted, t.files_of_stage("live"), t("targets"))
+    return scoring.align_with_targets(t.accepted_stage("live"), t.files_of_stage("live"), t("targets"))
 
 
 def prediction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Continuous ingest of prediction files as their lines land.
 
-Each micro-batch of lines is staged, then every prediction folder the
-batch touched is judged again over all staged lines of its round, and the
-round's partitions of the long table are rewritten.  A later file that
-supersedes an earlier chosen one therefore replaces its rows, and the final
-table equals the batch ingest over the same lines.
+Each micro-batch of lines is staged, then every round the batch touched is
+judged again over all its staged lines, and its accepted rows are written as
+the round's new version.  Only the newest version of a round is read, so a
+later file that supersedes an earlier chosen one replaces its rows even when
+it is itself rejected, and the final table equals the batch ingest over the
+same lines.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipster.sources.submissions import (judge_files, key_rows, prediction_files,
-                                         write_predictions_table)
+from tipster.sources.submissions import judge_files, key_rows, prediction_files
 from tipster.sources.tables import SCHEMAS
 from tipster.streaming.runner import exists, read_batches, run_to_end, write_batch
 
@@ -23,8 +23,8 @@ PREDICTION_SCHEMA = ("challenge string, stage string, round_date date, user_id s
 
 
 def ingest_stream(spark: SparkSession, lines_stream: DataFrame, root: str) -> None:
-    """Stage lines, rejudge touched rounds and rewrite their partitions."""
-    staged_path, table_path = f"{root}/staged_lines", f"{root}/predictions"
+    """Stage lines, rejudge touched rounds and write their new versions."""
+    staged_path = f"{root}/staged_lines"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, staged_path, batch_id)
@@ -36,16 +36,23 @@ def ingest_stream(spark: SparkSession, lines_stream: DataFrame, root: str) -> No
                  .select("bucket", "path", "line_no", "line"))
         keys = key_rows(lines).persist()
         judged = judge_files(lines, keys=keys)
-        write_predictions_table(judged.accepted_rows(), table_path)
+        write_batch(judged.accepted_rows(), f"{root}/predictions", batch_id)
         write_batch(judged.rejected_files(), f"{root}/rejected_files", batch_id)
+        # Last, so that a version is read only once all its rows are there.
+        write_batch(touched, f"{root}/versions", batch_id)
         keys.unpersist()
 
     run_to_end(lines_stream.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
 
 
 def ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted rows of every round's newest version."""
     path = f"{root}/predictions"
     schema = spark.createDataFrame([], PREDICTION_SCHEMA).schema
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(f"{PREDICTION_SCHEMA}, batch_id long").parquet(path)
+    versions = spark.read.schema("challenge string, stage string, round_date date, batch_id long").parquet(f"{root}/versions")
+    newest = versions.groupBy(*PARTITION).agg(F.max("batch_id").alias("batch_id"))
+    same = [rows[c].eqNullSafe(newest[c]) for c in [*PARTITION, "batch_id"]]
+    return rows.join(newest, same, "left_semi").select(*schema.fieldNames())
