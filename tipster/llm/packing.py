@@ -130,5 +130,6 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, size: int = 4096,
             yield from placed(closed)
         yield from placed(fit.close())
 
-    dealt = pieces.repartition(tasks, F.xxhash64("id", "piece", "ids_crc32"))
+    # Sorted, so that a task that runs again after a loss packs the same sequences.
+    dealt = pieces.repartition(tasks, F.xxhash64("id", "piece", "ids_crc32")).sortWithinPartitions("ids_crc32", "id", "piece")
     return dealt.mapInArrow(place, f"{PIECES}, sequence_id long, `offset` long").withColumnRenamed("id", id_column)
