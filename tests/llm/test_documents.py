@@ -108,6 +108,14 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert simhash_index.near_duplicate_groups(empty).collect() == []
 
 
+def test_unrelated_groups_that_share_an_id_or_have_none_each_keep_one(spark):
+    texts = [prose(150) for _ in range(6)]
+    ids = [None, None, None, 1, 1, 2]
+    rows = [(i, text, "x", n) for n, (i, text) in enumerate(zip(ids, texts))]
+    kept = simhash_index.one_of_each_group(spark.createDataFrame(rows + rows[:1] + rows[3:4], SCHEMA)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_dense_runs_are_linked_across_pages(spark, monkeypatch):
     """One run of equal leading bits over many pages, in groups that only chains of small steps connect."""
     monkeypatch.setattr(simhash_index, "PAGE", 64)

@@ -284,13 +284,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
 
 def fingerprint_components(rows: DataFrame, radius: int) -> DataFrame:
-    """``fp`` and ``component_id`` for each distinct fingerprint of rows with ``id`` and ``fp``."""
+    """``fp``, ``component`` and ``component_id`` for each distinct fingerprint of rows with ``id`` and ``fp``.
+
+    ``component`` is a fingerprint of the group and names it; ``component_id``, its least
+    id, is null for groups without ids, and groups whose rows share an id can share it.
+    """
     codes = rows.groupBy("fp").agg(F.min("id").alias("first")).checkpoint()
     linked = components(fingerprint_links(codes, radius)).withColumnRenamed("node", "fp")
     group = F.coalesce("component", "fp")
     named = codes.join(linked, "fp", "left").select("fp", "first", group.alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return named.join(least, "component").select("fp", "component_id")
+    return named.join(least, "component").select("fp", "component", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -305,4 +309,4 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     held = with_fingerprint(held, "text", width, "fp").drop("text")
     ids = held.select("id", "fp").checkpoint()
     kept = held.join(fingerprint_components(ids, radius), "fp").where("id <=> component_id")
-    return kept.dropDuplicates(["component_id"]).select("row.*")
+    return kept.dropDuplicates(["component"]).select("row.*")
