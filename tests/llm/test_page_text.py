@@ -1,5 +1,7 @@
 """Main text of small pages made up for the tests."""
 
+import pytest
+
 from tipster.llm.page_text import main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -23,6 +25,29 @@ def test_sections_are_all_kept():
     assert text.count("\n") == 8 and text.startswith("Part 3\nWords") and "Part 9" in text and "Part 5" in text
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">{}</div>', '<div class="post no-comments">{}</div>', '<div class="sidebar-right">{}</div>',
+    '<form id="aspnetForm">{}</form>', '<form><div class="widget">{}</div></form>', '<div class="comments-open"><h1>News</h1>{}</div>'])
+def test_wrappers_named_after_other_parts(wrapper):
+    lines = [f"Paragraph {n} of the article, {'with some more words ' * n}and an end." for n in range(1, 9)]
+    around = '<nav><a href="/">Home</a></nav>{}<div class="comments"><p>A comment.</p></div><footer>The site, its makers</footer>'
+    text = main_text(f"<body>{around.format(wrapper.format(''.join(f'<p>{line}</p>' for line in lines)))}</body>")
+    assert text.removeprefix("News\n") == "\n".join(lines)
+
+
+def test_every_block_in_a_widget():
+    lines = [f"Paragraph {n} of the article, with some more words and an end." for n in range(9)]
+    blocks = "".join(f'<div class="elementor-element elementor-widget"><div><p>{line}</p></div></div>' for line in lines)
+    assert main_text(f"<body><div>{blocks}</div><footer>The site</footer></body>") == "\n".join(lines)
+
+
+def test_long_comments_and_notices_do_not_replace_a_short_article():
+    article = "A short article that says in two sentences what there is to say. This is the second of them, and it is the last one."
+    for name in ("comments", "cookie-notice"):
+        others = f'<div class="{name}">{"<p>Somebody else wrote this, and at length.</p>" * 25}</div>'
+        assert main_text(f"<body><div><h1>News</h1><p>{article}</p></div>{others}</body>") == f"News\n{article}"
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<html><body></body></html>") == main_text("<script>x") == ""
     assert main_text("just text &lt;b&gt;") == "just text <b>"

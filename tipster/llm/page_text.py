@@ -7,11 +7,15 @@ that other parts of the page must reach to count as content too.  Where the page
 article around the node, the short parts of that article belong to it as well.
 
 Parts whose tag, role, class or id says that they are not the article are left out first.
+Such words also stand on wrappers of the article ("sidebar-right" on the column beside the
+sidebar, a form around the whole page), so words that would leave out the bulk of the page's
+text, and leave too little to be its article, do not count on that page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -23,12 +27,18 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table
 tbody td tfoot th thead tr ul""".split())
-NOT_TEXT = frozenset("""aside audio button canvas dialog footer form head iframe input label math menu nav noscript object
-script select style svg template textarea title video""".split())
+NOT_TEXT = frozenset("""audio button canvas head iframe input label math noscript object script select style svg template
+textarea title video""".split())
+NOT_ARTICLE = frozenset("aside dialog footer form menu nav".split())
 NOT_TEXT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-NOT_TEXT_NAMES = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|consent|
+# Words after "no-", "has-" and the like tell what stands beside an element, not what it is.
+NOT_TEXT_NAMES = re.compile(r"""(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|consent|
 cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|
-replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])""".replace("\n", ""), re.I)
+replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])""".replace("\n", ""), re.I)
+# Parts so named are often longer than a short article.
+OFTEN_LONG = frozenset("""alert comment comments consent contentinfo cookie cookies dialog disqus footer gdpr modal notice popup
+related replies""".split())
+SHORT = 140  # characters outside links that a heading, a byline and a date may have together
 # An element of the first kind ends an open one of the second, up to the tags that shut it in.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
@@ -36,11 +46,16 @@ SHUT_IN = frozenset("table td th ul ol dl article section div button body".split
 
 
 class _Page(HTMLParser):
-    """The page's nodes in page order: parent, tag, own text parts, whether left out."""
+    """The page's nodes in page order: parent, tag, own text parts, whether in a link, whether left out.
+
+    ``why`` holds the words for which a node may be no part of the article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.parent, self.tag, self.out = [-1], ["html"], [False]
+        self.parent, self.tag, self.out, self.linked = [-1], ["html"], [False], [False]
+        self.why: list[frozenset[str]] = [frozenset()]
+        self.headed: set[frozenset[str]] = set()  # the words over main headings
         self.parts: list[tuple[int, str]] = []  # (node, text); a start or end of a node is an empty text
         self.open = [0]
 
@@ -57,20 +72,31 @@ class _Page(HTMLParser):
         self.parts += [(n, "") for n in reversed(self.open[depth:])]
         del self.open[depth:]
 
+    def _words(self, tag: str, given: dict) -> set[str]:
+        """What an element's tag, role, class and id say against its being part of the article."""
+        words = {tag} & NOT_ARTICLE | {(given.get("role") or "").lower()} & NOT_TEXT_ROLES
+        if tag not in ("body", "html", "main", "article"):
+            words.update(map(str.lower, NOT_TEXT_NAMES.findall(f"{given.get('class') or ''} {given.get('id') or ''}")))
+        if tag == "header" and not any(self.tag[n] in ("article", "main") for n in self.open):
+            words.add(tag)
+        if "hidden" in given:
+            words.add("hidden")
+        return words
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS and tag not in ("body", "html"):
             self._end({"p"}, SHUT_IN)
         if tag in ENDS:
             self._end(ENDS[tag], SHUT_IN - ENDS[tag])
         above = self.open[-1]
-        given = dict(attrs)
-        named = f"{given.get('class') or ''} {given.get('id') or ''}"
-        left_out = self.out[above] or tag in NOT_TEXT or (given.get("role") or "").lower() in NOT_TEXT_ROLES or (
-            tag not in ("body", "html", "main", "article") and bool(NOT_TEXT_NAMES.search(named))) or (
-            tag == "header" and not any(self.tag[n] in ("article", "main") for n in self.open)) or "hidden" in given
         self.parent.append(above)
         self.tag.append(tag)
-        self.out.append(left_out)
+        self.out.append(self.out[above] or tag in NOT_TEXT)
+        self.linked.append(self.linked[above] or tag == "a")
+        own = self._words(tag, dict(attrs))
+        self.why.append(self.why[above] | own if own else self.why[above])
+        if tag in ("h1", "main"):
+            self.headed.add(self.why[-1])
         node = len(self.tag) - 1
         self.parts.append((node, " " if tag == "br" else ""))
         if tag not in VOID:
@@ -84,13 +110,29 @@ class _Page(HTMLParser):
         self.parts.append((self.open[-1], data))
 
 
+def _leave_out(page: _Page) -> None:
+    """Leaves out the parts that are named as something else than the article."""
+    size: Counter[frozenset[str]] = Counter()
+    for node, text in page.parts:
+        if text and not page.out[node] and not page.linked[node]:
+            size[page.why[node]] += len("".join(text.split()))
+    rest, void = size.pop(frozenset(), 0), frozenset()
+    for words in sorted(size, key=lambda w: (bool(w & OFTEN_LONG), -size[w], sorted(w))):
+        if words & OFTEN_LONG:
+            article = size[words] > rest and words in page.headed or rest < SHORT and size[words] > 10 * rest
+        else:
+            article = size[words] > 3 * rest
+        if article:
+            void = words
+            break
+    page.out = [out or not why <= void for out, why in zip(page.out, page.why)]
+
+
 def _densities(page: _Page) -> tuple[list[float], list[float]]:
     """Each node's composite density, and the sum of its children's."""
     n = len(page.tag)
     chars, link_chars, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
-    in_link = [False] * n
-    for k in range(n):
-        in_link[k] = page.tag[k] == "a" or k > 0 and in_link[page.parent[k]]
+    in_link = page.linked
     for node, text in page.parts:
         if not page.out[node] and text:
             size = len("".join(text.split()))
@@ -148,6 +190,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    _leave_out(page)
     content = _content(page)
     blocks, held = [], []
     for node, text in page.parts:
