@@ -52,4 +52,8 @@ def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<html><body></body></html>") == main_text("<script>x") == ""
     assert main_text("just text &lt;b&gt;") == "just text <b>"
     assert main_text("<p>open <b>tags <i>only") == "open tags only"
+    head = "<html><head><meta charset=utf-8><title>T</title><script>x</script><style>p{}</style><noscript><p>Off</p></noscript>"
+    for start in ("<body>", "</head>", "<body><div>", "<link>\n", "<noscript><body>"):
+        assert main_text(f"{head}{start}<p>The text.</p>") == "The text."
+    assert main_text(f"{head}The text.") == "The text."
     assert main_text("<div>" * 20_000 + "deep") == "deep"

@@ -42,6 +42,7 @@ SHORT = 140  # characters outside links that a heading, a byline and a date may
 # An element of the first kind ends an open one of the second, up to the tags that shut it in.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 SHUT_IN = frozenset("table td th ul ol dl article section div button body".split())
 
 
@@ -72,6 +73,13 @@ class _Page(HTMLParser):
         self.parts += [(n, "") for n in reversed(self.open[depth:])]
         del self.open[depth:]
 
+    def _end_head(self, tag: str | None) -> None:
+        """Ends an open head, whose end tag may be omitted, where an element or text follows that it cannot hold."""
+        if self.tag[self.open[-1]] == "head" and tag not in IN_HEAD:
+            self._leave(len(self.open) - 1)
+        elif tag == "body":
+            self._end({"head"}, frozenset({"template"}))
+
     def _words(self, tag: str, given: dict) -> set[str]:
         """What an element's tag, role, class and id say against its being part of the article."""
         words = {tag} & NOT_ARTICLE | {(given.get("role") or "").lower()} & NOT_TEXT_ROLES
@@ -84,6 +92,7 @@ class _Page(HTMLParser):
         return words
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._end_head(tag)
         if tag in BLOCKS and tag not in ("body", "html"):
             self._end({"p"}, SHUT_IN)
         if tag in ENDS:
@@ -107,6 +116,8 @@ class _Page(HTMLParser):
             self._end({tag}, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head(None)
         self.parts.append((self.open[-1], data))
 
 
