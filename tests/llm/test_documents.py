@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -254,6 +256,23 @@ def test_licenses(spark, empty):
     assert licenses.licensed_documents(empty, licenses.known_licenses(spark)).collect() == []
 
 
+def test_full_license_texts(spark):
+    folder = pathlib.Path(licenses.__file__).parent / "license_texts"
+    texts = {p.stem: p.read_text() for p in sorted(folder.iterdir())}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0", "MIT", "MPL-2.0",
+            "Unlicense"} <= set(texts)
+    forms = {"whole": lambda t: t, "inside": lambda t: f"Read this.\n\n{t}\n\nThank you.",
+             "wrapped": lambda t: "\n\n".join(textwrap.fill(p, 47, break_on_hyphens=False, break_long_words=False)
+                                             for p in re.split(r"\n\s*\n", t)),
+             "untitled": lambda t: "Copyright 2020 Someone\n\n" + re.split(r"\n\s*\n", t.strip(), maxsplit=1)[1],
+             "terms": lambda t: t.split("END OF TERMS")[0]}
+    rows = [(f"{name}_{form}", made(text)) for name, text in texts.items() for form, made in forms.items()
+            if form != "wrapped" or "opyright (" not in text]  # a copyright line must stay one
+    found = licenses.licensed_documents(spark.createDataFrame(rows, "doc_id string, text string"), licenses.known_licenses(spark))
+    whole = {(r.doc_id, r.license): r.whole_text for r in found.collect()}
+    assert {key: whole.get((key, key.split("_")[0])) for key, _ in rows} == {key: not key.endswith("inside") for key, _ in rows}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = quality.with_statistics(docs, "doc_id", "text").persist()

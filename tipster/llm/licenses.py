@@ -1,14 +1,17 @@
 """Licence texts in documents, found by looking up canonical digests.
 
 Texts are normalised (case, punctuation, copyright lines, equivalent spellings) and
-hashed.  A whole document, or a paragraph of one, that equals a known licence text then
-has its digest, however it was wrapped or spelt.
+hashed.  A whole document, or a run of its paragraphs, that equals a known licence text then
+has its digest, however it was wrapped or spelt.  Full texts are in ``license_texts``, as
+<SPDX name>.txt or <SPDX name>_<variant>.txt, each with its title as the first paragraph.
+Of CC-BY-4.0 and CC-BY-NC-4.0 only notices are known.
 """
 
 from __future__ import annotations
 
 import re
 from hashlib import sha256
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,7 +52,7 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 
 # Pattern and what stands for it in the canonical text, in the order of use; none spans lines.
 CANONICAL = [(re.compile(pattern, re.M), plain) for pattern, plain in [
-    (r"^[^\w\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$", ""),
+    (r"^[^\w\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\byyyy\b|\byear\b)[^\n]*$", ""),
     (r"^[^\w\n]*all rights reserved[^\w\n]*$", ""),
     (r"https?://\S+", " "),
     (r"licence", "license"),
@@ -62,6 +65,17 @@ CANONICAL = [(re.compile(pattern, re.M), plain) for pattern, plain in [
     (r"[^\w\n]+|_+", " "),
 ]]
 
+# The same spellings where a line ended inside them; a line break now stands between paragraphs.
+REJOINED = [(re.compile(pattern), plain) for pattern, plain in [
+    (r"\bsub (?=license)", "sub"),
+    (r"\bnon (?=commercial|infringement)", "non"),
+    (r"\bshare alike", "sharealike"),
+    (r"\bcopyright owner", "copyright holder"),
+    (r"\bv(?:ersion|er)?([ \n])(?=\d)", r"\1"),
+    (r" {2,}", " "),
+]]
+END = "END OF TERMS AND CONDITIONS"  # what follows it in a licence is advice, and often left out
+
 
 def canonical(text: str) -> str:
     """The text's canonical form, line by line."""
@@ -82,43 +96,77 @@ def paragraphs(text: str | None) -> list[list[str]]:
     return [p for p in found if p]
 
 
-def passages(text: str | None, runs: list[int]) -> list[tuple[bool, str]]:
-    """(whether it is the whole text, digest) of the text, its lines, and its runs of so many paragraphs."""
-    parts = paragraphs(text)
-    joined = [" ".join(p) for p in parts]
-    found = [(True, " ".join(joined))] if parts else []
-    found += [(False, line) for p in parts if len(p) > 1 for line in p]
-    found += [(False, " ".join(joined[i: i + n])) for n in runs for i in range(len(joined) - n + 1)]
-    return [(whole, sha256(p.encode()).hexdigest()) for whole, p in found]
+def _rejoined(text: str) -> list[str]:
+    for pattern, plain in REJOINED:
+        text = pattern.sub(plain, text)
+    return [part.strip() for part in text.split("\n") if part.strip()]
+
+
+def canonical_paragraphs(parts: list[list[str]]) -> list[str]:
+    """Each paragraph as one canonical text, wherever its lines ended."""
+    return _rejoined("\n".join(" ".join(p) for p in parts))
 
 
-def digests(text: Column, runs: list[int]) -> Column:
+def passages(text: str | None, lengths: dict[str, list[int]]) -> list[tuple[bool, str]]:
+    """(whether it is the whole text, digest) of the text, its lines, and its runs of paragraphs.
+
+    ``lengths`` has the lengths of the licence texts by their first word; other runs are none.
+    """
+    parts = paragraphs(text)
+    joined = canonical_paragraphs(parts)
+    whole = " ".join(joined)
+    starts = [0]
+    for part in joined:
+        starts.append(starts[-1] + len(part) + 1)
+    ends = {start - 1 for start in starts[1:]}
+    found = [(True, whole)] if joined else []
+    found += [(False, plain) for p in parts if len(p) > 1 for line in p for plain in _rejoined(line)]
+    found += [(False, whole[start: start + n]) for start, part in zip(starts, joined)
+              for n in lengths.get(part.split(" ", 1)[0], ()) if start + n in ends]
+    return [(is_whole, sha256(p.encode()).hexdigest()) for is_whole, p in found]
+
+
+def digests(text: Column, lengths: dict[str, list[int]]) -> Column:
     """The digests of each text's passages."""
     kind = pa.list_(pa.struct([("whole", pa.bool_()), ("digest", pa.string())]))
 
     def column(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"whole": w, "digest": d} for w, d in passages(t.as_py(), runs)] for t in texts], kind)
+        return pa.array([[{"whole": w, "digest": d} for w, d in passages(t.as_py(), lengths)] for t in texts], kind)
     return F.arrow_udf(column, "array<struct<whole: boolean, digest: string>>")(text)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(SPDX name, text) of the full licences, with and without their titles and closing advice."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8").strip()
+        terms, end, _ = text.partition(END)
+        for form in dict.fromkeys([text, terms + end, terms]):
+            name = file.name.removesuffix(".txt").split("_")[0]
+            found += [(name, form), (name, re.split(r"\n\s*\n", form, maxsplit=1)[1])]
+    return found
+
+
 def known_licenses(spark) -> DataFrame:
-    """``license`` and ``license_text`` of the notices above."""
-    return spark.createDataFrame([(name, text) for name, texts in NOTICES.items() for text in texts],
-                                 "license string, license_text string")
+    """``license`` and ``license_text`` of the notices above and the full texts."""
+    notices = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    return spark.createDataFrame(notices + full_texts(), "license string, license_text string")
 
 
 def licensed_documents(docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document and licence found in it.
 
     ``whole_text`` says whether the document is the licence text alone, ``n_passages``
-    counts the lines, and the runs of as many paragraphs as some licence has, that are one.
+    counts the lines and runs of paragraphs that are one, a text inside a longer one too.
     Null and empty texts have none; rows that share an id are counted together.
     """
-    size = F.arrow_udf(lambda texts: pa.array([len(paragraphs(t.as_py())) for t in texts], pa.int32()), "int")
-    sizes = licenses.select(F.collect_set(size(F.col("license_text"))).alias("n")).first()["n"]
-    known = licenses.select("license", F.explode(digests(F.col("license_text"), [])).alias("p")).where("p.whole")
-    known = known.select("license", "p.digest").dropna().distinct()
-    runs = sorted(n for n in sizes if n)
-    parts = docs.select(F.col(id_column).alias("id"), F.explode(digests(F.col(text), runs)).alias("p")).select("id", "p.*")
+    plain = F.arrow_udf(lambda texts: pa.array([" ".join(canonical_paragraphs(paragraphs(t.as_py()))) for t in texts],
+                                               pa.string()), "string")
+    texts = licenses.select("license", plain(F.col("license_text")).alias("plain")).where("plain <> ''")
+    known = texts.select("license", F.sha2(F.col("plain").cast("binary"), 256).alias("digest")).dropna().distinct()
+    lengths: dict[str, list[int]] = {}
+    for word, n in texts.select(F.substring_index("plain", " ", 1), F.length("plain")).distinct().collect():
+        lengths.setdefault(word, []).append(n)
+    parts = docs.select(F.col(id_column).alias("id"), F.explode(digests(F.col(text), lengths)).alias("p")).select("id", "p.*")
     return parts.join(known, "digest").groupBy(F.col("id").alias(id_column), "license").agg(
         F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_passages"))
