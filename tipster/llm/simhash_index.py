@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipster.llm.components import components
-from tipster.session import ensure_checkpoint_dir
+from tipster.session import ensure_checkpoint_dir, work_dir
 
 SEED = 42
 PAGE = 4096
@@ -302,11 +302,17 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """The documents, with only the one of the least id from every near-duplicate group.
 
     All columns stay as they are.  Of rows that share the least id one is kept, and a group
-    without ids keeps one row.
+    without ids keeps one row.  The rows are written with their fingerprints first, so that each
+    text is read by Python once; groups are then told apart by numbers alone.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    held = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
-    held = with_fingerprint(held, "text", width, "fp").drop("text")
-    ids = held.select("id", "fp").checkpoint()
-    kept = held.join(fingerprint_components(ids, radius), "fp").where("id <=> component_id")
-    return kept.dropDuplicates(["component"]).select("row.*")
+    path = work_dir(docs.sparkSession, "fingerprinted")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"),
+                       F.monotonically_increasing_id().alias("number"))
+    with_fingerprint(rows, "text", width, "fp").drop("text").write.parquet(path)
+    held = docs.sparkSession.read.parquet(path)
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number")).alias("first")
+    codes = held.groupBy("fp").agg(first).checkpoint()
+    linked = components(fingerprint_links(codes, radius)).withColumnRenamed("node", "fp")
+    group = F.coalesce("component", "fp").alias("component")
+    kept = codes.join(linked, "fp", "left").select(group, "first").groupBy("component").agg(F.min("first").alias("first"))
+    return held.join(kept.select("first.number"), "number", "left_semi").select("row.*")
