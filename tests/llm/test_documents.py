@@ -216,10 +216,10 @@ def test_contamination(spark, docs, rows, empty):
         words = items[n][1].split()
         items[n] = (n, " ".join("zz" if k == len(words) // 2 else w for k, w in enumerate(words)))
 
-    def shingles(texts) -> set:
+    def shingles(texts, widths=(5,)) -> set:
         words = [re.findall(r"[^\W_]+", (t or "").lower()) for t in texts]
-        return {tuple(w[i: i + 5]) for w in words if w for i in range(max(1, len(w) - 4))}
-    held = {i: shingles([t for j, t, *_ in rows if j == i]) for i, *_ in rows if i is not None}
+        return {tuple(w[i: i + width]) for w in words if w for width in widths for i in range(max(1, len(w) - width + 1))}
+    held = {i: shingles([t for j, t, *_ in rows if j == i], range(1, 6)) for i, *_ in rows if i is not None}
     wanted = {(i, n) for i, own in held.items() for n, t in items if n is not None and (s := shingles([t]))
               and len(own & s) >= 0.8 * len(s)}
     benchmark = spark.createDataFrame(items, "item_id long, text string")

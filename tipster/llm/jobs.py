@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipster.llm import (contamination, fingerprints, licenses, packing, page_text, personal_data, quality, repeats,
-                         simhash_index, token_files)
+from tipster.llm import (alignment, contamination, fingerprints, languages, licenses, packing, page_text, personal_data,
+                         quality, repeats, simhash_index, token_files, whitening)
 from tipster.llm.tokens import vocabulary_text
 from tipster.session import ensure_checkpoint_dir, work_dir
 
@@ -103,3 +103,31 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"].isin(*personal_data.BASE))
     return rows.select("doc_id", *map(count, personal_data.BASE),
                        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; documents that are held out took no part in the fit."""
+    ensure_checkpoint_dir(spark)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(True))
+    docs = _table(spark, data_dir, "documents")
+    filters = languages.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.identified(filters, docs, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its links are in all documents."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        aligned = alignment.align_documents(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), file.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    path = work_dir(spark, "aligned")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    aligned = spark.read.parquet(path)
+    scores = alignment.link_scores(aligned, alignment.pair_counts(aligned).checkpoint())
+    return aligned.join(scores, "row").select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best",
+                                              "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 16 leading components, at unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), count=16)

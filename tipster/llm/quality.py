@@ -57,12 +57,14 @@ class Discriminant:
 
 
 def discriminant(counts: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> Discriminant:
-    """The classifier from each class's row count, mean and covariance; a class without rows takes the other's."""
+    """The classifier from each class's row count, mean and covariance; a class without rows takes the other's.
+
+    Without any rows every score is one half.
+    """
     total = counts.sum()
-    if not total:
-        raise ValueError("no labelled documents to learn from")
-    pooled = np.tensordot(counts / total, covariances, 1)
-    means = np.where(counts[:, None] > 0, means, np.tensordot(counts / total, means, 1))
+    share = counts / max(total, 1)
+    pooled = np.tensordot(share, covariances, 1)
+    means = np.where(counts[:, None] > 0, means, np.tensordot(share, means, 1))
     spread = np.diag(np.diag(pooled) + SMALLEST)
     whiten, log_det = [], []
     for own, n in zip(covariances, counts):
