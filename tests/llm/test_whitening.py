@@ -45,7 +45,7 @@ def test_whitening(spark, monkeypatch, parts):
     wanted = (n * cells - sums) / n @ turn / np.sqrt(values)
     ids = np.array([-1 if r[0] is None else r[0] for r in rows])
     order = np.argsort(ids, kind="stable")
-    found = found.fillna({"vec_id": -1}).sort_values(["vec_id", "component"], kind="stable")
+    found = found.fillna({"vec_id": -1}).sort_values("vec_id", kind="stable")
     whitened, wanted = found.whitened.to_numpy().reshape(-1, 16), wanted[order]
     assert np.allclose(whitened * np.sign((whitened * wanted).sum(0)), wanted, atol=1e-9)  # either sign, but the same for all rows
     assert (found[found.component == 1].deviation.to_numpy() == ((n * cells - sums) ** 2).sum(1)[order]).all()
