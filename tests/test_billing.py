@@ -5,6 +5,7 @@ from decimal import Decimal
 from tests.helpers import table, ts
 from tipster.operators import billing, metering
 from tipster.plans import billing as jobs
+from tipster.sources.tables import read_table
 
 RATES = [
     {"resource_id": 3, "zone": "z1", "cost_per_unit": Decimal("0.21383"),
@@ -175,13 +176,28 @@ def test_top_ups_post_once_and_hold_back_shared_keys(spark, tmp_path):
         {**payment, "user_id": "u2", "external_transaction_id": "b"},
         {**payment, "user_id": "u2", "external_transaction_id": "c"},
         {**payment, "user_id": "u3", "external_transaction_id": "d"},
+        {**payment, "user_id": "u4", "external_transaction_id": "e"},
     ]).write.parquet(str(tmp_path / "payments.parquet"))
     table(spark, "ledger", [
         {"user_id": "u3", "workflow_id": "topup-1", "transaction_type": "top-up", "external_transaction_id": "d"},
+        {"user_id": "u4", "workflow_id": "topup-2023-12-05 09:37:22.12", "transaction_type": "top-up", "external_transaction_id": "x"},
     ]).write.parquet(str(tmp_path / "ledger.parquet"))
     posted = jobs.top_up_postings(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert [(r.user_id, r.workflow_id) for r in posted] == [("u1", "topup-2023-12-05 09:37:22.12")]
     held = spark.read.parquet(str(tmp_path / "out" / "conflicts"))
-    assert sorted(r.external_transaction_id for r in held.collect()) == ["b", "c"]
+    assert sorted(r.external_transaction_id for r in held.collect()) == ["b", "c", "e"]
     assert jobs.top_up_postings(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
     assert spark.read.parquet(str(tmp_path / "out" / "ledger")).count() == 1
+
+
+def test_billing_run_writes_once_and_leaves_nothing_out(spark, sf001, tmp_path):
+    root = str(tmp_path / "run")
+    posted = jobs.post_usage_charges(spark, sf001, root).collect()
+    assert posted and jobs.post_usage_charges(spark, sf001, root).collect() == []
+    assert spark.read.parquet(f"{root}/ledger").count() == len(posted)
+    ledger = read_table(spark, sf001, "ledger").unionByName(spark.createDataFrame(posted, read_table(spark, sf001, "ledger").schema))
+    wanted = billing.balances(read_table(spark, sf001, "user_registry"), ledger)
+    assert sorted(spark.read.parquet(f"{root}/balances").collect()) == sorted(wanted.collect())
+    rejects = spark.read.parquet(f"{root}/rejects/jobs")
+    assert rejects.count() == jobs.unpriced_usage_rejects(spark, sf001).count() > 0
+    assert spark.read.parquet(f"{root}/rejects/sandbox").where("reason is null").count() == 0

@@ -90,6 +90,13 @@ def unpriced_rejects(priced: DataFrame) -> DataFrame:
             .select(*USAGE_KEY, "resource_id", "zone", reason.alias("reason")))
 
 
+def sandbox_rejects(priced: DataFrame) -> DataFrame:
+    """Priced sandbox rows that no user can be charged for, with the reason."""
+    reason = F.when(F.col("user_id").isNull(), "unknown_user").when(F.col("currency").isNull(), "no_rate").otherwise("no_quantity")
+    return (priced.where(F.col("user_id").isNull() | F.col("billable").isNull())
+            .select("job_id", "user_email", "resource_id", "start_timestamp", reason.alias("reason")))
+
+
 def _mark(ledger: DataFrame, condition: Column) -> Column:
     """Greatest posting time among rows meeting ``condition`` (a scalar subquery)."""
     return (ledger.where(condition)
@@ -322,17 +329,21 @@ def top_up_postings(payments: DataFrame, ledger: DataFrame) -> tuple[DataFrame,
     """(postable, conflicting) ledger credits for confirmed payments, keyed by the payment time.
 
     Repeated payment rows are one payment.  Payments whose own id a top-up in
-    the ledger carries have been posted before and are left out.
+    the ledger carries have been posted before and are left out.  Of the others,
+    those whose key another posting holds or another payment shares conflict, so
+    every payment is posted, posted before or listed.
     """
     posted = ledger.where(F.col("transaction_type") == "top-up").select("external_transaction_id")
     fresh = payments.distinct().join(posted, "external_transaction_id", "left_anti")
-    return new_postings(fresh.select(
+    credits = fresh.select(
         "user_id",
         F.concat(F.lit("topup-"), F.col("paid_at").cast("string")).alias("workflow_id"),
         F.lit("top-up").alias("workflow_type"), "currency", "external_transaction_id",
         F.col("paid_at").alias("transaction_timestamp"), F.lit(True).alias("transaction_side"),
         F.lit("top-up").alias("transaction_type"),
-        F.col("amount").cast(money.CENTS).alias("amount")), ledger)
+        F.col("amount").cast(money.CENTS).alias("amount"))
+    postable, shared = new_postings(credits, ledger)
+    return postable, shared.unionByName(credits.join(ledger.select(*LEDGER_KEY), LEDGER_KEY, "left_semi"))
 
 
 def reconcile_charges(usage: DataFrame, rates: DataFrame, ledger: DataFrame) -> DataFrame:

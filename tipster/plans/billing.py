@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tipster.operators import billing, metering
 from tipster.plans.common import Inputs
 from tipster.session import ensure_checkpoint_dir, work_dir
-from tipster.streaming.runner import exists
+from tipster.sources.sinks import overwrite_table, read_committed, write_commit
 
 
 def price_job_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +54,40 @@ def sandbox_daily_charges(spark: SparkSession, data_dir: str) -> DataFrame:
                                          t("user_registry"), t("ledger"))
 
 
-def usage_postings(t: Inputs) -> tuple[DataFrame, DataFrame]:
-    """(postable, conflicting) debit postings of the next billing run."""
-    jobs = billing.as_postings(
-        billing.job_charges(t("cloud_usage"), t("ledger"), t("rate_card")), "user-job")
-    sandbox = billing.as_postings(
-        billing.sandbox_daily_charges(t("warehouse_jobs"), t("rate_card"),
-                                      t("user_registry"), t("ledger")), "bq-sandbox")
-    return billing.new_postings(jobs.unionByName(sandbox), t("ledger"))
+def _ledger(t: Inputs, root: str) -> DataFrame:
+    """The ledger with what earlier runs have appended below ``root``."""
+    own = t("ledger")
+    return own.unionByName(read_committed(t.spark, f"{root}/ledger", own.schema))
 
 
-def post_usage_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debits the billing run posts: new job and sandbox charges."""
-    return usage_postings(Inputs(spark, data_dir))[0]
+def _post(spark: SparkSession, root: str, postable: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Append postings to the ledger below ``root`` in one commit, and list the conflicts."""
+    posted, conflicts = postable.checkpoint(), conflicts.checkpoint()
+    overwrite_table(conflicts, f"{root}/conflicts")
+    if not posted.isEmpty():
+        write_commit(posted, f"{root}/ledger")
+    return posted
+
+
+def post_usage_charges(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The billing run: debits for new job and sandbox charges, as posted.
+
+    Below ``root`` (by default a new folder of this run) it appends them to ``ledger`` in one
+    commit, lists charges that share a key in ``conflicts`` and usage that cannot be charged in
+    ``rejects``, and then rebuilds ``balances``.  Running it again on its own ledger posts nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    t, root = Inputs(spark, data_dir), root or work_dir(spark, "billing")
+    ledger, rates, registry = _ledger(t, root), t("rate_card"), t("user_registry")
+    jobs = billing.job_charges(t("cloud_usage"), ledger, rates)
+    days = billing.sandbox_daily_charges(t("warehouse_jobs"), rates, registry, ledger)
+    charges = billing.as_postings(jobs, "user-job").unionByName(billing.as_postings(days, "bq-sandbox"))
+    priced = billing.price_sandbox_usage(billing.sandbox_usage(t("warehouse_jobs")), rates, registry)
+    overwrite_table(billing.unpriced_rejects(billing.price_job_usage(t("cloud_usage"), rates)), f"{root}/rejects/jobs")
+    overwrite_table(billing.sandbox_rejects(priced), f"{root}/rejects/sandbox")
+    posted = _post(spark, root, *billing.new_postings(charges, ledger))
+    overwrite_table(billing.balances(registry, _ledger(t, root)), f"{root}/balances")
+    return posted
 
 
 def refresh_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,19 +153,12 @@ def job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_up_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Credits for confirmed payments that the ledger does not hold yet.
 
-    Appended in one commit to ``ledger`` below ``root``; payments held back because they share a
-    key are listed in ``conflicts`` there.
+    Appended in one commit to ``ledger`` below ``root``; payments held back because their
+    key is taken are listed in ``conflicts`` there.
     """
     ensure_checkpoint_dir(spark)
-    t = Inputs(spark, data_dir)
-    root = root or work_dir(spark, "top-ups")
-    earlier = t("ledger")
-    if exists(spark, f"{root}/ledger"):
-        earlier = earlier.unionByName(spark.read.schema(earlier.schema).parquet(f"{root}/ledger"))
-    posted, conflicts = (part.checkpoint() for part in billing.top_up_postings(t("payments"), earlier))
-    conflicts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/conflicts")
-    posted.write.mode("append").parquet(f"{root}/ledger")
-    return posted
+    t, root = Inputs(spark, data_dir), root or work_dir(spark, "top-ups")
+    return _post(spark, root, *billing.top_up_postings(t("payments"), _ledger(t, root)))
 
 
 def reconcile_run_charges(spark: SparkSession, data_dir: str) -> DataFrame:
