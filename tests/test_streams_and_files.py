@@ -121,3 +121,54 @@ def test_certification_checks(spark):
     assert got["good"] == (True, [])
     assert got["bad"] == (False, ["column_count", "column_names", "model_count", "not_null",
                                   "prediction_count"])
+
+
+def test_run_split_over_batches_is_charged_as_one(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tipster.streaming import billing as stream
+    from tipster.streaming.runner import table_stream
+    t = Inputs(spark, sf001)
+    run = t("cloud_usage").groupBy("user_id", "workflow_id").count().orderBy(F.desc("count"), "workflow_id").first()
+    own = (F.col("user_id") == run.user_id) & (F.col("workflow_id") == run.workflow_id)
+    later = F.timestamp_add("DAY", F.lit(400), "registry_timestamp")  # the run is the last one registered
+    usage = t("cloud_usage").distinct().withColumn("registry_timestamp", F.when(own, later).otherwise(F.col("registry_timestamp")))
+    part = F.when(own, F.pmod(F.xxhash64("task_id", "job_id"), F.lit(3))).otherwise(0)
+    posted = {}
+    more = usage.where(own).withColumn("job_id", F.lit("more"))
+    for name, parts in (("whole", [usage]), ("split", [*(usage.where(part == k) for k in range(3)), more])):
+        paths, folder = stream.LedgerStreamPaths(str(tmp_path / name)), str(tmp_path / f"{name}-input")
+        for k, rows in enumerate(parts):  # the stream stops and starts again between them
+            rows.coalesce(1).write.mode("append").parquet(f"{folder}/cloud_usage.parquet")
+            stream.bill_usage(spark, table_stream(spark, folder, "cloud_usage"), t("rate_card"), t("ledger").limit(0),
+                              t("user_registry"), paths, settle=name == "whole" or k >= 2)
+            posted[name, k] = {(r.user_id, r.workflow_id): r.amount for r in stream.posted_rows(spark, paths).collect()}
+    key = (run.user_id, run.workflow_id)
+    assert key in posted["whole", 0] and key not in posted["split", 0] and key not in posted["split", 1]
+    assert posted["split", 2] == posted["whole", 0] == posted["split", 3]
+    assert spark.read.parquet(paths.conflicts).where(own).count() == 1  # usage that came after the charge
+
+
+def test_rounds_close_when_all_have_delivered_or_time_is_up(spark, tmp_path):
+    from tests.helpers import d, table, ts
+    from tipster.plans import streams as jobs
+    friday, root, folder = d(2023, 7, 7), str(tmp_path / "stream"), tmp_path / "objects.parquet"
+    table(spark, "workflow_runs", [
+        {"workflow_id": f"{c}{u}{n}", "challenge": c, "user_id": u, "round_date": friday, "started_at": ts(2023, 7, 7)}
+        for c, users in (("early", "ab"), ("slow", "ab"), ("late", "abc"), ("none", "z")) for u in users for n in (1, 2)]
+        + [{"workflow_id": "trial", "challenge": "early", "user_id": "x", "started_at": ts(2023, 7, 7)}]
+    ).write.parquet(str(tmp_path / "workflow_runs.parquet"))
+
+    def upload(*rows):
+        table(spark, "objects", [{"bucket": c, "path": f"inference/2023-07-07/predictions/{u}/{n}.csv", "size_bytes": 0, "updated_at": at}
+                                 for n, (c, u, at) in enumerate(rows)]).coalesce(1).write.mode("append").parquet(str(folder))
+        return {r.challenge: tuple(r)[2:] for r in jobs.stream_round_closing(spark, str(tmp_path), root).collect()}
+
+    sunday = lambda *at: ts(2023, 7, 9, *at)
+    assert upload(("early", "a", sunday(9)), ("early", "b", sunday(10)), ("slow", "a", sunday(9)), ("late", "b", sunday(9))) == {}
+    early = (sunday(18), True, 2, 2, [])
+    slow = (sunday(18, 30), True, 2, 2, [])
+    assert upload(("slow", "b", sunday(18, 30))) == {"early": early, "slow": slow}
+    found = upload(("late", "a", sunday(19)), ("late", "c", sunday(19, 0, 1)))
+    assert found == {"early": early, "slow": slow, "late": (sunday(19), False, 3, 2, ["c"]), "none": (sunday(19), False, 1, 0, ["z"])}
+    assert upload(("early", "b", ts(2023, 7, 20)), ("none", "z", ts(2023, 7, 20))) == found
