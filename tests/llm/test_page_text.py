@@ -1,5 +1,7 @@
 """Main text of small pages made up for the tests."""
 
+import random
+
 import pytest
 
 from tipster.llm.page_text import main_text
@@ -57,3 +59,34 @@ def test_odd_pages():
         assert main_text(f"{head}{start}<p>The text.</p>") == "The text."
     assert main_text(f"{head}The text.") == "The text."
     assert main_text("<div>" * 20_000 + "deep") == "deep"
+
+
+def test_nothing_in_the_article_goes_for_its_topic():
+    lines = ["Navigation", "How ships found their way.", "Social policy", "It changed in that year.", "Related work",
+             "Others have looked at this before, and at length.", "The share price fell by half."]
+    article = """<h2 id="navigation">{}</h2><p>{}</p><h2 id="social-policy">{}</h2><p>{}</p>
+        <section id="related-work"><h2>{}</h2><p>{}</p></section><p class="share-price">{}</p>""".format(*lines)
+    comments = '<div class="commentlist"><p>A reader wrote this.</p><p>And another one this, which is longer.</p></div>'
+    assert main_text(f"<body><article>{article}{comments}</article></body>") == "\n".join(lines)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_pages_built_from_known_blocks(seed):
+    """Pages of random articles between the usual other parts; every block of the article comes back, and nothing else."""
+    choose = random.Random(seed)
+    words = lambda low, high: " ".join(choose.choices("the a of sea ship wind trade port and was by old new".split(), k=choose.randint(low, high)))
+    links = lambda n: "".join(f'<li><a href="/{k}">{words(1, 3)}</a></li>' for k in range(n))
+    blocks, html = [], ""
+    for k in range(choose.randint(4, 14)):
+        text = f"{k} {words(20, 60)}"
+        kind = choose.choice(["<p>{}</p>", "<p class='note-{}'>".format(k) + "{}</p>", "<h2 id='menu'>{}</h2>", "<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>"])
+        blocks.append(text)
+        html += kind.format(text.replace(" ship", " <b>ship</b>").replace(" and ", " &#97;nd\n"))
+        if choose.random() < 0.2:
+            html += choose.choice([f"<div class='ad-slot'>{words(3, 9)}</div>", f"<aside>{words(3, 9)}</aside>", "<script>var a = '<p>';</script>",
+                                   f"<form class='newsletter-signup'><label>{words(2, 5)}</label></form>"])
+    wrapper = choose.choice(["<article>{}</article>", "<main><div class='content'>{}</div></main>", "<div class='post has-sidebar'>{}</div>"])
+    comments = "".join(f"<div class='comment'><p>{words(5, 30)}</p></div>" for _ in range(choose.randint(0, 5)))
+    page = f"""<html><head><title>T</title></head><body><header class="site-header"><a href="/">Home</a></header><nav><ul>{links(6)}</ul></nav>
+        {wrapper.format(html)}<div id="comments">{comments}</div><div class="related-posts"><ul>{links(4)}</ul></div><footer>{words(4, 12)}</footer></body></html>"""
+    assert main_text(page) == "\n".join(blocks)

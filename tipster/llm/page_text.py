@@ -6,7 +6,8 @@ the largest sum is taken.  The least density on its way up to the body is the th
 that other parts of the page must reach to count as content too.  Where the page marks an
 article around the node, the short parts of that article belong to it as well.
 
-Parts whose tag, role, class or id says that they are not the article are left out first.
+Parts whose tag, role, class or id says that they are not the article are left out first;
+headings and paragraphs are never left out for their own class or id.
 Such words also stand on wrappers of the article ("sidebar-right" on the column beside the
 sidebar, a form around the whole page), so words that would leave out the bulk of the page's
 text, and leave too little to be its article, do not count on that page.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from math import e, log
 
@@ -31,21 +33,39 @@ NOT_TEXT = frozenset("""audio button canvas head iframe input label math noscrip
 textarea title video""".split())
 NOT_ARTICLE = frozenset("aside dialog footer form menu nav".split())
 NOT_TEXT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words after "no-", "has-" and the like tell what stands beside an element, not what it is.
-NOT_TEXT_NAMES = re.compile(r"""(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|consent|
-cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|
-replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])""".replace("\n", ""), re.I)
+# A class or id names a part of the page if it is made of such words and of words for layout alone:
+# "related-posts" does, "related-work" (from a heading's text) and "has-sidebar" don't.
+PARTS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentform commentlist comments
+consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted
+related replies share sharing sidebar social sponsored subscribe toolbar widget""".split())
+LAYOUT = frozenset("""archive area article articles aside bar block bottom box button buttons card column container content desktop div
+fixed form global header holder icons inner item items left links list main message mobile new outer overlay page panel
+post posts primary reader region respond right row secondary section signup site slot stories thread top unit user wrap
+wrapper""".split())
 # Parts so named are often longer than a short article.
-OFTEN_LONG = frozenset("""alert comment comments consent contentinfo cookie cookies dialog disqus footer gdpr modal notice popup
+OFTEN_LONG = frozenset("""alert comment commentform commentlist comments consent contentinfo cookie cookies dialog disqus footer gdpr modal notice popup
 related replies""".split())
 SHORT = 140  # characters outside links that a heading, a byline and a date may have together
 # An element of the first kind ends an open one of the second, up to the tags that shut it in.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Their class and id say what they are about, not what part of the page they are.
+NAMED_BY_TOPIC = frozenset("body html main article h1 h2 h3 h4 h5 h6 p".split())
 SHUT_IN = frozenset("table td th ul ol dl article section div button body".split())
 
 
+@lru_cache(10_000)
+def _named(names: str) -> frozenset[str]:
+    """The parts of a page that classes and ids name."""
+    found = set()
+    for name in names.split():
+        words = {word for word in re.split(r"[\W_\d]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if len(word) > 1}
+        if words <= PARTS | LAYOUT:
+            found |= words & PARTS
+    return frozenset(found)
+
+
 class _Page(HTMLParser):
     """The page's nodes in page order: parent, tag, own text parts, whether in a link, whether left out.
 
@@ -83,8 +103,8 @@ class _Page(HTMLParser):
     def _words(self, tag: str, given: dict) -> set[str]:
         """What an element's tag, role, class and id say against its being part of the article."""
         words = {tag} & NOT_ARTICLE | {(given.get("role") or "").lower()} & NOT_TEXT_ROLES
-        if tag not in ("body", "html", "main", "article"):
-            words.update(map(str.lower, NOT_TEXT_NAMES.findall(f"{given.get('class') or ''} {given.get('id') or ''}")))
+        if tag not in NAMED_BY_TOPIC:
+            words |= _named(f"{given.get('class') or ''} {given.get('id') or ''}")
         if tag == "header" and not any(self.tag[n] in ("article", "main") for n in self.open):
             words.add(tag)
         if "hidden" in given:
