@@ -172,3 +172,23 @@ def test_rounds_close_when_all_have_delivered_or_time_is_up(spark, tmp_path):
     found = upload(("late", "a", sunday(19)), ("late", "c", sunday(19, 0, 1)))
     assert found == {"early": early, "slow": slow, "late": (sunday(19), False, 3, 2, ["c"]), "none": (sunday(19), False, 1, 0, ["z"])}
     assert upload(("early", "b", ts(2023, 7, 20)), ("none", "z", ts(2023, 7, 20))) == found
+
+
+def test_imported_files_give_back_every_line(spark, tmp_path, monkeypatch):
+    from tipster.sources.files import import_lines
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    texts = {  # made up for the test
+        "one/evaluation/u 1/a+b%20.csv": f"{mark}OBS_DATE,Ticker,pred\n2023-01-06,\"A\",0.5\r\n\n  x\n",
+        "one/évaluation/u2/no-end.csv": f"{mark}a\nb", "two/a/empty.csv": "", "two/a/blank.csv": "\n\n",
+        "two/long.csv": "".join(f"line {n} {'é' * (n % 50)}\n" for n in range(30_000))}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = sorted(map(tuple, import_lines(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    wanted = [(*name.split("/", 1), len(text.encode()), n, line) for name, text in texts.items()
+              for n, line in enumerate(text.removesuffix("\n").split("\n") if text else [])]
+    assert found == sorted(wanted)

@@ -9,7 +9,7 @@ system API, which works the same on local disks and cluster storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipster.sources.submissions import NUMBER_PATTERN, prediction_files, prepare_fields, valid_date
@@ -180,3 +180,36 @@ def compare_with_source(loaded: DataFrame, source: DataFrame) -> bool | DataFram
     diff = signed.groupBy(*cols).agg(F.sum("_s").alias("_d")).where("_d != 0")
     return diff.agg((F.count(F.lit(1)) == 0).alias("same_rows")).withColumn(
         "same_rows", F.col("same_rows") & F.lit(not extra))
+
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def import_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files below ``folder``: bucket (its first folder), path, size_bytes, line_no and line.
+
+    Only a newline character ends a line; carriage returns, quotes and byte-order marks stay.
+    Large files are read in blocks by several tasks, and each block's lines are numbered on
+    from those of the blocks before it.  Empty files have no lines.  Like all of Spark's
+    readers, it passes over names that start with ``_`` or a full stop.
+    """
+    fs, root, _ = _fs(spark, folder)
+    plain = lambda path: F.regexp_replace(path, "^[A-Za-z0-9]+:/+", "/")
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    base = plain(F.lit(fs.makeQualified(root).toString().rstrip("/")))
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+             .select(F.substr(plain(file), F.length(base) + 2).alias("file"), F.col("_metadata.file_size").alias("size_bytes"),
+                     F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
+                     F.col("value").alias("line")))
+    blocks = lines.groupBy("file", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.max("size_bytes").alias("size"),
+                                                F.sum(F.octet_length("line") + 1).alias("read"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader drops a byte-order mark; then the file is at least two bytes longer than its lines.
+    marked = F.max("size").over(Window.partitionBy("file")) - F.sum("read").over(Window.partitionBy("file")) >= 2
+    blocks = blocks.select("file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
+                           marked.alias("marked"))
+    number = F.col("id") + F.col("shift")
+    text = F.when(F.col("marked") & (number == 0), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return lines.join(blocks, ["file", "block"]).select(
+        F.substring_index("file", "/", 1).alias("bucket"), F.substr("file", F.instr("file", "/") + 1).alias("path"), "size_bytes",
+        number.alias("line_no"), text.alias("line"))
