@@ -4,6 +4,7 @@ import itertools
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import d, table
@@ -179,3 +180,20 @@ def test_player_correlation_stays_within_a_challenge(spark):
              for r in scoring.player_correlation(preds).collect()}
     assert found == {("one", "x", "y"): (3, 3, 1.0), ("one", "x", "z"): (2, 0, None), ("one", "y", "z"): (2, 0, None),
                      ("two", "w", "x"): (3, 1, -1.0)}
+
+
+def test_a_thousand_members_are_fitted_to_the_bound(spark):
+    draw = np.random.default_rng(3)
+    n, m = 1500, 1000
+    y = draw.integers(0, 2, n)
+    skill = np.where(np.arange(m) < 150, draw.uniform(0, 0.3, m), 0)
+    P = np.clip(0.5 + (2 * y[:, None] - 1) * skill * draw.uniform(-0.6, 1.4, (n, m)) + draw.normal(0, 0.15, (n, m)), 0.001, 0.999)
+    rows = spark.createDataFrame([("g", int(a), p.tolist()) for a, p in zip(y, P)], "gkey string, y int, p array<double>").repartition(8)
+    fit = ensemble.fit_simplex(rows, {"g": m})["g"]
+    right = np.where(y[:, None] == 1, P, 1 - P)
+    slope = -(right / (right @ fit.weights)[:, None]).mean(0)
+    assert fit.weights.min() >= 0 and abs(fit.weights.sum() - 1) < 1e-12
+    assert slope @ fit.weights - slope.min() <= 1e-6  # bounds what any other weights could gain
+    assert 1 < (fit.weights > 1e-6).sum() < m
+    with pytest.raises(ArithmeticError):
+        ensemble.fit_simplex(rows, {"g": m}, max_iter=2)
