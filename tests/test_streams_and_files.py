@@ -189,6 +189,7 @@ def test_imported_files_give_back_every_line(spark, tmp_path, monkeypatch):
         found = sorted(map(tuple, import_lines(spark, str(tmp_path)).collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    wanted = [(*name.split("/", 1), len(text.encode()), n, line) for name, text in texts.items()
+    sizes = {name: len(text.encode()) for name, text in texts.items()}
+    wanted = [(*name.split("/", 1), sizes[name], n, line) for name, text in texts.items()
               for n, line in enumerate(text.removesuffix("\n").split("\n") if text else [])]
     assert found == sorted(wanted)
