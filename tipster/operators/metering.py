@@ -30,6 +30,7 @@ TRANSFER_RESOURCE = 201
 WAREHOUSE_RESOURCE = 301
 USAGE_COLUMNS = ["workflow_id", "task_id", "user_id", "job_id", "resource_id", "zone",
                  "uptime_seconds", "volume_gb"]
+USAGE_KEY = ["task_id", "user_id", "workflow_id", "job_id"]
 
 
 def latest_tries(task_runs: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def workflow_usage(task_runs: DataFrame, jobs: DataFrame,
     parts = (uptime.select(*USAGE_COLUMNS)
              .unionByName(transfer_usage(task_runs).select(*USAGE_COLUMNS))
              .unionByName(query_job_usage(task_runs, jobs).select(*USAGE_COLUMNS)))
-    return (parts.dropDuplicates(["task_id", "user_id", "workflow_id", "job_id"])
+    return (parts.dropDuplicates(USAGE_KEY)
             .select("task_id", "user_id", "workflow_id", "job_id",
                     ntz(f"{as_of:%Y-%m-%d %H:%M:%S}").alias("registry_timestamp"),
                     "resource_id", "zone", "uptime_seconds", "volume_gb"))

@@ -65,6 +65,11 @@ def latest_live_round(objects: DataFrame) -> DataFrame:
             .agg(F.max("round_date").alias("round_date")))
 
 
+def next_round(objects: DataFrame) -> DataFrame:
+    """The date of each challenge's next weekly round; a challenge without a live round has none."""
+    return latest_live_round(objects).select("challenge", F.date_add("round_date", 7).alias("next_round"))
+
+
 def pending_submissions(objects: DataFrame, registry: DataFrame) -> DataFrame:
     """Enrolled users who have not delivered for their challenge's latest round."""
     latest = latest_live_round(objects)

@@ -81,12 +81,10 @@ def certify(objects: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def quality_documents(certified: DataFrame) -> DataFrame:
-    """One marker or issues document per (challenge, user): the certificate
-    for certified users, the list of failed checks for the others."""
+    """One document per (challenge, user): an empty certificate for certified
+    users, the failed model and prediction checks for the others."""
     return certified.select(
-        "challenge", "user_id",
-        F.when(F.col("certified"), F.lit("quality/quality_certificate.txt"))
-        .otherwise(F.lit("quality_issues/quality_issues.json")).alias("document"),
+        F.when(F.col("certified"), "certificate").otherwise("issues").alias("kind"), "challenge", "user_id",
         F.when(~F.col("certified"), F.to_json(F.struct(
             F.filter("failed", lambda c: c.isin("model_count")).alias("process"),
             F.filter("failed", lambda c: ~c.isin("model_count")).alias("transform"))))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipster.operators import billing, metering
 from tipster.plans.common import Inputs
 from tipster.session import ensure_checkpoint_dir, work_dir
-from tipster.sources.sinks import overwrite_table, read_committed, write_commit
+from tipster.sources.sinks import append_keyed, append_new, overwrite_table, read_committed, write_commit
 
 
 def price_job_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +37,18 @@ def job_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.job_charges(t("cloud_usage"), t("ledger"), t("rate_card"))
 
 
-def collect_sandbox_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sandbox usage rows of finished non-staff warehouse jobs."""
-    return billing.sandbox_usage(Inputs(spark, data_dir)("warehouse_jobs"))
+def collect_sandbox_usage(spark: SparkSession, data_dir: str, root: str | None = None,
+                          day: date | None = None) -> DataFrame:
+    """Sandbox usage rows of finished non-staff warehouse jobs, as appended to the table at ``root``.
+
+    A daily run names the closed ``day`` that it collects; without one, all days are collected.
+    A day collected before adds nothing.
+    """
+    jobs = Inputs(spark, data_dir)("warehouse_jobs")
+    rows = billing.sandbox_usage_of_day(jobs, day) if day else billing.sandbox_usage(jobs)
+    root = root or work_dir(spark, "sandbox-usage")
+    append_keyed(spark, rows, root, billing.SANDBOX_KEY)
+    return read_committed(spark, root, rows.schema)
 
 
 def price_sandbox_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,15 +150,26 @@ def query_job_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return metering.query_job_usage(t("task_runs"), t("warehouse_jobs"))
 
 
-def collect_workflow_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's usage rows under one registry timestamp."""
+def collect_workflow_usage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every run's usage rows under one registry timestamp, as appended to the table at ``root``.
+
+    All rows of a run arrive in one commit; runs collected before add nothing.
+    """
     t = Inputs(spark, data_dir)
-    return metering.workflow_usage(t("task_runs"), t("warehouse_jobs"))
+    rows = metering.workflow_usage(t("task_runs"), t("warehouse_jobs"))
+    return append_new(spark, rows, root or work_dir(spark, "workflow-usage"), metering.USAGE_KEY)
 
 
-def job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Succeeded or failed per training run, capacity retries left out."""
-    return metering.job_outcomes(Inputs(spark, data_dir)("task_runs"))
+def job_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Succeeded or failed per training run, capacity retries left out.
+
+    Notices for the mailer are appended to the table at ``root``, one per run whatever happens later.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Inputs(spark, data_dir)
+    outcomes = metering.job_outcomes(t("task_runs")).checkpoint()
+    append_new(spark, metering.outcome_notices(outcomes, t("user_registry")), root or work_dir(spark, "notices"), ["workflow_id"])
+    return outcomes
 
 
 def top_up_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

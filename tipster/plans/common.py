@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipster.session import ensure_checkpoint_dir
+from tipster.sources.sinks import clear_partitions
 from tipster.sources.submissions import FileJudgement, judge_files, write_predictions_table
 from tipster.sources.tables import read_table
 
@@ -73,8 +74,11 @@ class Inputs:
         return rows.where(F.col("stage") == stage)
 
     def files_of_stage(self, stage: str) -> DataFrame:
-        files = (self.spark.read.parquet(f"{self.ingested}/files") if self.ingested
-                 else self._judgement_of(stage).files)
+        if self.ingested:
+            schema = judge_files(self("submission_lines")).files.schema
+            files = self.spark.read.schema(schema).parquet(f"{self.ingested}/files")
+        else:
+            files = self._judgement_of(stage).files
         return files.where(F.col("accepted") & (F.col("stage") == stage))
 
 
@@ -82,8 +86,14 @@ def write_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Judge every prediction file once and write the accepted rows (by
     challenge, stage and round_date) and the file verdicts under ``out_dir``,
     for ``Inputs`` to read.
+
+    A rerun replaces the rounds it judges, also those that no longer have an accepted file,
+    and leaves the others in place.  Verdicts give each rejected file's first broken rule.
     """
     t = Inputs(spark, data_dir)
+    files, place = t.judgement.files, ["challenge", "stage", "round_date"]
+    none_left = files.groupBy(*place).agg(F.max("accepted").alias("any")).where("NOT any").select(*place)
+    clear_partitions(none_left, f"{out_dir}/predictions", spark.createDataFrame([], PREDICTION_DDL).schema)
     write_predictions_table(t.judgement.accepted_rows(), f"{out_dir}/predictions")
-    (t.judgement.files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("challenge", "stage").parquet(f"{out_dir}/files"))
+    (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*place).parquet(f"{out_dir}/files"))

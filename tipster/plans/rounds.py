@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from tipster.operators import billing, ensemble, participation, prizes, scoring, validation
 from tipster.plans.common import Inputs
+from tipster.session import ensure_checkpoint_dir, work_dir
+from tipster.sources import sinks
 
 
-def round_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with a model per challenge, enrolled or not."""
+def round_participation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Users with a model per challenge, enrolled or not.
+
+    The enrolled ones are written below ``root`` as the list of each challenge's next round,
+    which later stages of that round read.
+    """
+    ensure_checkpoint_dir(spark)
     t = Inputs(spark, data_dir)
-    return participation.round_participation(t("objects"), t("user_registry"))
+    users = participation.round_participation(t("objects"), t("user_registry")).checkpoint()
+    upcoming = participation.next_round(t("objects"))
+    sinks.write_active_list(users.join(upcoming, "challenge", "left"), F.col("next_round"), root or work_dir(spark, "active"))
+    return users
 
 
 def pending_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +37,19 @@ def reminder_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return participation.reminder_audience(t("objects"), t("user_registry"))
 
 
-def reset_round_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolment markers that remain once the latest round's players are cleared."""
+def reset_round_flags(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Enrolment markers that remain once the latest round's players are cleared.
+
+    The markers of the next round, these and those of the house bots, replace the ones at ``root``.
+    """
+    ensure_checkpoint_dir(spark)
     t = Inputs(spark, data_dir)
-    return participation.remaining_markers(t("objects"), t("user_registry"),
-                                           t.files_of_stage("live"))
+    objects, registry = t("objects"), t("user_registry")
+    remaining = participation.remaining_markers(objects, registry, t.files_of_stage("live")).checkpoint()
+    renewed = participation.enrol(remaining, registry, participation.bot_accounts(registry),
+                                  participation.challenge_names(objects))
+    sinks.overwrite_table(renewed, root or work_dir(spark, "markers"))
+    return remaining
 
 
 def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +77,18 @@ def shadowed_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return participation.shadowed_files(files)
 
 
-def certify_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artifact and prediction-file checks per user and challenge."""
+def certify_submissions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Artifact and prediction-file checks per user and challenge.
+
+    Below ``root`` every user has either a certificate or a list of issues, in a folder of its
+    kind; a rerun replaces them all, so that a user never has both.
+    """
+    ensure_checkpoint_dir(spark)
     t = Inputs(spark, data_dir)
-    return validation.certify(t("objects"), t("submission_lines"))
+    checked = validation.certify(t("objects"), t("submission_lines")).checkpoint()
+    (validation.quality_documents(checked).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("kind", "challenge", "user_id").text(root or work_dir(spark, "quality")))
+    return checked
 
 
 def participation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipster.operators import scoring
-from tipster.plans.common import Inputs
+from tipster.plans.common import Inputs, write_ingest
 from tipster.session import work_dir
 from tipster.sources import submissions
 from tipster.sources.sinks import write_metric_documents
 from tipster.sources.tables import FEATURE_COLUMNS
 
 
-def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows of every prediction file as one typed long table."""
-    return Inputs(spark, data_dir).accepted
+def ingest_submissions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Accepted rows of every prediction file as one typed long table, as written.
+
+    Below ``root`` (by default a new folder of this run) lie ``predictions``, by challenge, stage
+    and round, and ``files`` with every file's verdict.  A rerun replaces the rounds it judges.
+    """
+    root = root or work_dir(spark, "ingest")
+    write_ingest(spark, data_dir, root)
+    return Inputs(spark, data_dir, root).accepted
 
 
 def rejected_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +68,17 @@ def submission_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.coverage(t.accepted_stage("live"), t.files_of_stage("live"), scope)
 
 
-def evaluate_holdout_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout log loss and coverage per challenge and user."""
     t = Inputs(spark, data_dir)
     return scoring.holdout_scores(t.accepted_stage("holdout"), t("targets"))
 
 
+def evaluate_holdout_submissions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Holdout log loss and coverage per challenge and user, with one metrics document each below ``root``."""
+    return write_metric_documents(holdout_log_loss(spark, data_dir), root or work_dir(spark, "holdout"), "log_loss")
+
+
 def targets_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target rows within each prediction set's date span."""
     t = Inputs(spark, data_dir)
@@ -135,7 +146,7 @@ def holdout_mape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The official metrics and the jobs that score the challenges using them.
-OFFICIAL_METRICS = {"log_loss": evaluate_holdout_submissions, "mape": holdout_mape}
+OFFICIAL_METRICS = {"log_loss": holdout_log_loss, "mape": holdout_mape}
 
 
 def publish_challenge_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
