@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipster.operators import billing, ensemble, participation, prizes, scoring, validation
+from tipster.operators import backtests, billing, ensemble, participation, prizes, scoring, validation
 from tipster.plans.common import Inputs
 from tipster.session import ensure_checkpoint_dir, work_dir
 from tipster.sources import sinks
@@ -163,6 +163,20 @@ def ensemble_vs_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return prizes.compare_with_members(rows, preds, members, fitted)
 
 
+def member_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each challenge's best possible blend becomes without each member."""
+    members, preds, rows = _fit_inputs(Inputs(spark, data_dir))
+    return backtests.member_contribution(spark, rows, preds, members)
+
+
+def walk_forward_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble weights learned anew each week on all earlier live rounds, scored on the next one."""
+    t = Inputs(spark, data_dir)
+    live = t.accepted_stage("live")
+    return backtests.walk_forward(spark, scoring.round_target_rows(live, t("targets")), live,
+                                  scoring.live_players(t.files_of_stage("live")))
+
+
 def blend_live_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live round blended with the challenge's fitted weights."""
     t = Inputs(spark, data_dir)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipster.operators import scoring
+from tipster.operators import backtests, scoring
 from tipster.plans.common import Inputs, write_ingest
 from tipster.session import work_dir
 from tipster.sources import submissions
@@ -50,6 +50,11 @@ def round_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.round_rankings(live_round_log_loss(spark, data_dir))
 
 
+def player_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each player's live predictions beat the uninformed forecast by more than luck."""
+    return backtests.player_skill(live_round_log_loss(spark, data_dir))
+
+
 def trailing_user_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and best live log loss over each challenge's last four rounds."""
     return scoring.trailing_form(live_round_log_loss(spark, data_dir))
