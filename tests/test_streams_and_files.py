@@ -38,6 +38,20 @@ def test_a_rejected_later_file_still_replaces_the_earlier_one(spark, tmp_path):
     assert counts == [[("u1", 0.1)], [], [("u2", 0.3)]]
 
 
+def test_a_file_waits_for_its_last_line(spark, tmp_path):
+    folder, root, path = str(tmp_path / "submission_lines.parquet"), str(tmp_path / "out"), "evaluation/u1/a.csv"
+    lines = lines_of("eq", path, ["OBS_DATE,Ticker,pred", "2023-07-07,A,0.1", "2023-07-07,B,0.2"])
+    size = sum(len(r["line"]) + 1 for r in lines)
+    table(spark, "objects", [{"bucket": "eq", "path": path, "size_bytes": size}]).write.parquet(str(tmp_path / "objects.parquet"))
+    counts = []
+    for part in (lines[:2], lines_of("eq", "evaluation/u2/a.csv", ["OBS_DATE,Ticker,pred", "2023-07-07,A,0.3"]), lines[2:]):
+        table(spark, "submission_lines", part).write.mode("append").parquet(folder)
+        found = streams.stream_submission_ingest(spark, str(tmp_path), root, listed=True)
+        counts.append(sorted((r.user_id, r.pred) for r in found.collect()))
+    assert counts == [[], [("u2", 0.3)], [("u1", 0.1), ("u1", 0.2), ("u2", 0.3)]]
+    assert (tmp_path / "out" / "predictions" / "challenge=eq" / "stage=holdout").is_dir()
+
+
 def test_stream_ledger_posts_new_keys_once(spark, sf01, tmp_path):
     root = str(tmp_path / "ledger")
     posted = streams.stream_ledger(spark, sf01, root)

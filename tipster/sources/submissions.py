@@ -277,8 +277,9 @@ def write_predictions_table(rows: DataFrame, path: str) -> None:
     Dynamic partition overwrite replaces only the partitions present in
     ``rows``, so re-ingesting one round leaves the other rounds in place.
     """
-    (rows.repartition("challenge", "stage", "round_date")
+    place = ("challenge", "stage", "round_date")
+    (rows.hint("rebalance", *[F.col(c) for c in place])  # as repartition, but large rounds are written by several tasks
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("challenge", "stage", "round_date")
+     .partitionBy(*place)
      .parquet(path))
