@@ -167,8 +167,13 @@ def holdout_scores(accepted: DataFrame, targets: DataFrame,
 
 
 def metric_by_user(pairs: DataFrame, metric: str = "log_loss") -> DataFrame:
-    """A named challenge metric per challenge and user over given pairs."""
+    """A named challenge metric per challenge and user over given pairs.
+
+    A challenge brings its own by adding it to ``metrics.METRICS``.
+    """
     fn = metrics.METRICS[metric]
+    if isinstance(fn, metrics.SummedMetric):
+        return fn.score(pairs, ["challenge", "user_id"], metric)
     return (pairs.groupBy("challenge", "user_id")
             .agg(F.count(F.lit(1)).alias("n_pairs"),
                  fn(F.col("target").cast("double"), F.col("pred")).alias(metric)))
