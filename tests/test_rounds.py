@@ -197,3 +197,37 @@ def test_a_thousand_members_are_fitted_to_the_bound(spark):
     assert 1 < (fit.weights > 1e-6).sum() < m
     with pytest.raises(ArithmeticError):
         ensemble.fit_simplex(rows, {"g": m}, max_iter=2)
+
+
+def test_groups_fitted_by_one_task_or_by_passes_agree(spark):
+    rng = np.random.RandomState(8)
+    rows = []
+    for g, n, m in (("a", 60, 2), ("b", 90, 12), ("c", 200, 70)):
+        y = rng.randint(0, 2, n)
+        P = np.clip(0.5 + (2 * y[:, None] - 1) * rng.normal(0.02, 0.15, (n, m)), 0.01, 0.99)
+        P[:, -1] = P[:, 0]  # one player copies another
+        rows += [(g, int(c), p.tolist()) for c, p in zip(y, P)]
+    design = spark.createDataFrame(rows, "challenge string, y int, p array<double>")
+    indexed = design.select("challenge", F.posexplode("p").alias("j", "v")).groupBy("challenge", "j").agg(
+        F.format_string("u%02d", "j").alias("user_id"))
+    run = lambda most: {(r.challenge, r.user_id): r for r in ensemble.fit_design(
+        design, indexed, ["challenge"], most_cells=most).collect()}
+    alone, mixed = run(10**6), run(2500)
+    assert len(alone) == len(mixed) == 84
+    for key, r in alone.items():
+        assert mixed[key].log_loss == pytest.approx(r.log_loss, abs=1e-6)
+    for g in "abc":
+        assert sum(r.weight for (c, _), r in alone.items() if c == g) == pytest.approx(1)
+
+
+def test_many_rounds_are_fitted_in_few_jobs(spark):
+    # One job per step and round, or passes over all of them, would take hundreds.
+    rows = spark.range(6000).selectExpr("concat('c', id % 300) AS challenge", "cast(id % 2 AS int) AS y",
+                                        "array(0.3 + id % 7 / 20, 0.6 - id % 5 / 10, 0.5D) AS p")
+    rows = rows.withColumn("p", F.col("p").cast("array<double>"))
+    indexed = rows.select("challenge").distinct().select("challenge", F.explode(F.sequence(F.lit(0), F.lit(2))).alias("j"))
+    spark.sparkContext.setJobGroup("fit", "many small groups")
+    fitted = ensemble.fit_design(rows, indexed.withColumn("user_id", F.col("j").cast("string")), ["challenge"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert fitted.count() == 900
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) < 12
