@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import d, lines_of, table
 from tipster.sources import files as file_sources
+from tipster.sources import submissions
 from tipster.sources.submissions import judge_files
 
 B = "eq_test"
@@ -104,3 +105,12 @@ def test_jobs_read_a_written_ingest_the_same(spark, sf001, tmp_path):
         assert found[0] and found[0] == found[1] == found[2]
         files = [rows(t.files_of_stage(stage).select("path", "user_id", "round_date")) for t in ways]
         assert files[0] and files[0] == files[1] == files[2]
+
+
+def test_keys_are_added_up_by_more_tasks_for_more_lines(spark):
+    lines = spark.range(1000).selectExpr("'eq' AS bucket", "'evaluation/u/a.csv' AS path", "id AS line_no",
+                                         "if(id = 0, 'OBS_DATE,Ticker,pred', concat('2023-04-07,T', id, ',0.5')) AS line").checkpoint()
+    assert (submissions.tasks_for(lines), submissions.tasks_for(lines, 100)) == (1, 11)
+    keys = submissions.key_rows(lines, submissions.tasks_for(lines, 100))
+    assert keys.rdd.getNumPartitions() == 11 and keys.count() == 1000
+    assert keys.rdd.glom().map(len).max() < 200
