@@ -10,11 +10,14 @@ same lines.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tipster.sources.submissions import judge_files, key_rows, prediction_files
+from tipster.session import ensure_checkpoint_dir
+from tipster.sources.submissions import judge_files, key_rows, prediction_files, tasks_for
 from tipster.sources.tables import SCHEMAS
 from tipster.streaming.runner import exists, read_batches, run_to_end, write_batch
 
@@ -52,6 +55,7 @@ def ingest_stream(spark: SparkSession, lines_stream: DataFrame, root: str, listi
     With a ``listing`` of the uploaded objects, a file counts only once all its lines are in.
     Without one, it is judged by the lines that have come, and again with every later one.
     """
+    ensure_checkpoint_dir(spark)
     staged_path = f"{root}/staged_lines"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,13 +64,13 @@ def ingest_stream(spark: SparkSession, lines_stream: DataFrame, root: str, listi
         lines = _of_rounds(read_batches(spark, staged_path, STAGED_SCHEMA), touched)
         if listing is not None:
             lines = whole_files(lines, listing)
-        keys = key_rows(lines).persist()
+        keys = key_rows(lines, tasks_for(lines)).checkpoint()
         judged = judge_files(lines, keys=keys)
+        judged = replace(judged, files=judged.files.checkpoint())
         write_batch(judged.accepted_rows(), f"{root}/predictions", batch_id, PARTITION)
         write_batch(judged.rejected_files(), f"{root}/rejected_files", batch_id)
         # Last, so that a version is read only once all its rows are there.
         write_batch(touched, f"{root}/versions", batch_id)
-        keys.unpersist()
 
     run_to_end(lines_stream.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
 
