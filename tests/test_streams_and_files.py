@@ -5,7 +5,7 @@ import base64
 
 from pyspark.sql import functions as F
 
-from tests.helpers import lines_of, table
+from tests.helpers import d, lines_of, table
 from tipster.operators import billing, validation
 from tipster.plans import files as file_plans
 from tipster.plans import streams
@@ -92,6 +92,27 @@ def test_export_and_load_round_trip(spark, sf001, tmp_path):
     assert len(names) == 3 and all("___0.csv.gz" in x for x in names)
 
 
+def test_all_challenges_are_exported_and_checked_together(spark, tmp_path):
+    layers = [("train", 5), ("holdout", 3), ("inference", 2)]
+    rows = [{"challenge": f"c{k:02d}", "layer": layer, "obs_date": d(2023, 1, 6), "ticker": f"T{i}", "ret_open_1w": i / 7}
+            for k in range(12) for layer, n in layers[:3 - (k == 3)] for i in range(n)]
+    p, folder = table(spark, "panel", rows).checkpoint(), str(tmp_path / "export")
+    spark.sparkContext.setJobGroup("export", "all challenges")
+    for _ in range(2):  # the second export replaces the first
+        manifest = files.export_layers(spark, p, folder).collect()
+        if not _:
+            jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("export"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 20  # a job per challenge and table would be 36
+    assert len(manifest) == 36 and {r.n_files for r in manifest} == {1}
+    assert {(r.challenge, r.n_rows) for r in manifest if r.table_name == "d_inference"} == {
+        (f"c{k:02d}", 2 * (k != 3)) for k in range(12)}
+    assert len(files.list_files(spark, folder, ".csv.gz")) == 36
+    changed = p.withColumn("ret_open_1w", F.when(F.col("challenge") == "c05", 9.0).otherwise(F.col("ret_open_1w")))
+    checked = file_plans.check_exported_folder(spark, changed, folder).collect()
+    assert len(checked) == 36 and {r.challenge for r in checked if not r.same_rows} == {"c05"}
+
+
 def test_messages_decode_and_bad_ones_are_rejected(spark, tmp_path):
     def b64(text):
         return base64.b64encode(text.encode()).decode()
