@@ -8,6 +8,7 @@ import pathlib
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter
 
@@ -162,6 +163,20 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_ids_are_packed_about_as_fast_as_unpacked():
+    documents = [np.random.RandomState(n).zipf(1.3, 1300).astype(np.uint64) % 50_000 for n in range(256)]
+    sizes = [1300] * 256
+
+    def seconds(work) -> float:
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    coded = token_files.encode(documents)
+    unpacking = min(seconds(lambda: token_files.decode(coded, sizes)) for _ in range(5))
+    assert min(seconds(lambda: token_files.encode(documents)) for _ in range(5)) < 8 * unpacking
+
+
 def test_token_files(spark, docs, rows, empty, tmp_path):
     vocabulary = vocabulary_text(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     token_files.write_token_files(docs, f"{tmp_path}/all", vocabulary)

@@ -49,35 +49,35 @@ def encode(parts: list[np.ndarray]) -> list[Coded]:
     escapes = np.stack([escaped.astype(np.uint64), ids[escaped]], axis=1)
     ids[escaped] = 0
     places = np.arange(n)
-    within = places - np.repeat(doc_start, sizes)
-    block_end = np.minimum(places - within % BLOCK + BLOCK, np.repeat(doc_end, sizes))
-    choice = np.full(n, len(SELECTORS) - 1)
-    taken = np.ones(n, np.int64)
+    within = (places - np.repeat(doc_start, sizes)) % BLOCK
+    block_end = np.minimum(places - within + BLOCK, np.repeat(doc_end, sizes))
+    first = within == 0
+    # The bits of each id, a block apart from the next by zeros, so that no selector looks beyond its block.
+    apart = places + SELECTORS[0][0] * (np.cumsum(first) - 1)
+    widest = np.zeros(n + SELECTORS[0][0] * int(first.sum()), np.uint8)
+    widest[apart] = np.frexp(ids.astype(float))[1]
+    choice = np.full(len(widest), len(SELECTORS) - 1, np.uint8)
     for selector in range(len(SELECTORS) - 2, -1, -1):
         count, bits = SELECTORS[selector]
-        wide = np.where(ids >> np.uint64(bits), places, n)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        end = np.minimum(places + count, block_end)
-        fits = next_wide >= end
-        if not fits.any():
-            break
-        choice[fits], taken[fits] = selector, (end - places)[fits]
-    step, at, starts = taken.tolist(), 0, []
-    while at < n:
-        starts.append(at)
-        at += step[at]
-    starts = np.array(starts, np.int64)
-    chosen = choice[starts]
+        more = count - SELECTORS[selector + 1][0]
+        np.maximum(widest[:-more], widest[more:], out=widest[:-more])  # now of ``count`` ids from each place
+        choice -= widest <= bits  # what fits a selector also fits all after it
+    choice = choice[apart]
+    taken = np.minimum(np.array([count for count, _ in SELECTORS])[choice], block_end - places)
+    at, begins, inside = np.flatnonzero(first), np.zeros(n, bool), np.append(~first, False)
+    while len(at):  # from word to word, in all blocks side by side
+        begins[at] = True
+        at = at + taken[at]
+        at = at[inside[at]]
+    starts = np.flatnonzero(begins)
+    chosen, lengths = choice[starts], taken[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    padded = np.concatenate([ids, np.zeros(SELECTORS[0][0], np.uint64)])
-    for selector, (count, bits) in enumerate(SELECTORS):
-        own = np.flatnonzero(chosen == selector)
-        if bits and len(own):
-            for k in range(count):
-                value = np.where(k < taken[starts[own]], padded[starts[own] + k], np.uint64(0))
-                words[own] |= value << np.uint64(k * bits)
+    if n:
+        widths = np.array([bits for _, bits in SELECTORS])[chosen]
+        shifts = (places - np.repeat(starts, lengths)) * np.repeat(widths, lengths)
+        words |= np.bitwise_or.reduceat(ids << shifts.astype(np.uint64), starts)
     first_word, last_word = np.searchsorted(starts, doc_start), np.searchsorted(starts, doc_end)
-    blocks = np.searchsorted(starts, np.flatnonzero(within % BLOCK == 0))
+    blocks = np.searchsorted(starts, np.flatnonzero(first))
     block_cuts = np.cumsum(-(-sizes // BLOCK))
     escape_cuts = np.searchsorted(escaped, doc_end)
     coded, block, escape = [], 0, 0
