@@ -1,8 +1,11 @@
 """Acceptance rules of prediction files, on made-up files."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.helpers import d, lines_of, table
+from tipster.plans import scoring as scoring_jobs
 from tipster.sources import files as file_sources
 from tipster.sources import submissions
 from tipster.sources.submissions import judge_files
@@ -114,3 +117,9 @@ def test_keys_are_added_up_by_more_tasks_for_more_lines(spark):
     keys = submissions.key_rows(lines, submissions.tasks_for(lines, 100))
     assert keys.rdd.getNumPartitions() == 11 and keys.count() == 1000
     assert keys.rdd.glom().map(len).max() < 200
+
+
+def test_live_predictions_are_scored_by_as_many_tasks_as_they_need(spark, sf001, monkeypatch):
+    monkeypatch.setattr(submissions, "tasks_for", lambda rows: 37)
+    plan = scoring_jobs.live_round_log_loss(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(challenge#\d+, obs_date#\d+, ticker#\d+, 37\)", plan)
