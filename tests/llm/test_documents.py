@@ -11,6 +11,7 @@ import textwrap
 import time
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -163,6 +164,16 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_byte_level_vocabularies_are_only_merged():
+    tokens = TokenIds(vocabulary_text(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    whole, others = tokens.tokenizer, []
+    tokens.tokenizer = SimpleNamespace(model=whole.model, encode_batch_fast=lambda pieces, **options: (
+        others.extend(pieces) or whole.encode_batch_fast(pieces, **options)))
+    text = "Zwölf große Äpfel, à 12 cents"
+    assert np.frombuffer(next(tokens.encode([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert others and not any(piece.strip().isalpha() for piece in others)
+
+
 def test_ids_are_packed_about_as_fast_as_unpacked():
     documents = [np.random.RandomState(n).zipf(1.3, 1300).astype(np.uint64) % 50_000 for n in range(256)]
     sizes = [1300] * 256
