@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tipster.operators import models
+from tipster.operators import scoring as operators
 from tipster.plans import scoring
 from tipster.plans.common import Inputs
 from tipster.sources.tables import read_table
@@ -60,6 +61,14 @@ def test_matrix_cells_equal_the_long_rows(spark, sf001):
             assert r[u] == long.get((r.challenge, r.obs_date, r.ticker, u))
 
 
+def test_matrix_tasks_follow_the_number_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(operators, "CELLS_PER_TASK", 1000)
+    rows = spark.range(2000).selectExpr("concat('c', id % 2) AS challenge", "date_add(DATE'2023-01-06', CAST(id % 4 AS int)) AS obs_date",
+                                        "CAST(id % 200 AS string) AS ticker", "CAST(id DIV 200 AS string) AS user_id", "id / 2000 AS pred")
+    wide = operators.prediction_matrix(rows.repartition(1))
+    assert wide.rdd.getNumPartitions() == 3 and wide.count() == 200
+
+
 def test_bot_round_predictions_cover_every_inference_key(spark, sf001):
     # The boosted-trees bot has its own test; the shape is checked on the others.
     p = read_table(spark, sf001, "panel")
