@@ -228,3 +228,12 @@ def test_imported_files_give_back_every_line(spark, tmp_path, monkeypatch):
     wanted = [(*name.split("/", 1), sizes[name], n, line) for name, text in texts.items()
               for n, line in enumerate(text.removesuffix("\n").split("\n") if text else [])]
     assert found == sorted(wanted)
+
+
+def test_import_tasks_follow_the_number_of_lines(spark, tmp_path, monkeypatch):
+    from tipster.sources import files
+    monkeypatch.setattr(files, "LINES_PER_TASK", 1000)
+    (tmp_path / "bucket").mkdir()
+    (tmp_path / "bucket" / "a.csv").write_text("x\n" * 2500)
+    found = files.import_lines(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 3 and found.count() == 2500
